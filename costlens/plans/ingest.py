@@ -9,10 +9,13 @@ recommendation reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens.operators.deliveries import latest_delivery
 from costlens.operators.normalize import normalize_report
+from costlens.session import bounded_broadcast, ensure_checkpoint_dir
 from costlens.sources import tables
+from costlens.sources.sinks import replace_billing_periods
 
 # Identifies one cumulative delivery of a month.
 DELIVERY_COLUMN = "delivery_id"
@@ -43,3 +46,83 @@ def ingest_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items of every raw report layout in the data folder."""
     return ingest_parquet_report(spark, data_dir).unionByName(ingest_csv_report(spark, data_dir))
+
+
+# Incremental reload driven by report-file notices.
+
+LEDGER_SCHEMA = (
+    "object_key string, etag string, payer_account_id string, billing_period date, "
+    "report_layout string, run int"
+)
+
+
+def file_versions(notices: DataFrame) -> DataFrame:
+    """Distinct data-file versions (key, etag) with the month they belong to."""
+    data = notices.where(
+        (F.col("file_kind") == "data") & F.col("payer_account_id").isNotNull()
+    )
+    return data.select(
+        "object_key", "etag", "payer_account_id", "billing_period", "report_layout"
+    ).distinct()
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """File versions loaded by earlier runs; empty before the first run."""
+    if not _exists(spark, ledger):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def ingest_changed_files(
+    spark: SparkSession,
+    notices: DataFrame,
+    reports: dict[str, DataFrame],
+    target: str,
+    ledger: str,
+    run: int,
+) -> DataFrame:
+    """Reload only the months that have file versions the ledger has not seen.
+
+    `reports` maps a report layout (`parquet`, `csv`) to its raw report. Each
+    affected month is re-read whole from its newest delivery and replaces the
+    month in the line-item table at `target`. The new versions are appended to
+    the ledger only after every month was replaced, so a failed run is redone
+    in full by the next one. Returns the reloaded months with their count of
+    new versions, already computed (the ledger write does not change it).
+    """
+    # The unseen versions are checkpointed before anything is written, so the
+    # ledger append below cannot re-read a ledger that already holds them.
+    ensure_checkpoint_dir(spark)
+    seen = read_ledger(spark, ledger).select("object_key", "etag")
+    new = file_versions(notices).join(seen, ["object_key", "etag"], "left_anti")
+    new = new.checkpoint(eager=True)
+    months = new.groupBy("payer_account_id", "billing_period", "report_layout").agg(
+        F.count(F.lit(1)).alias("new_versions")
+    )
+    for layout, raw in reports.items():
+        wanted = bounded_broadcast(
+            months.where(F.col("report_layout") == layout).select(
+                F.col("payer_account_id").alias("bill_payer_account_id"), "billing_period"
+            )
+        )
+        items = report_line_items(raw).join(
+            wanted, ["bill_payer_account_id", "billing_period"], "left_semi"
+        )
+        replace_billing_periods(items, target)
+    result = (
+        months.groupBy("payer_account_id", "billing_period")
+        .agg(F.sum("new_versions").cast("bigint").alias("new_versions"))
+        .select(F.lit(run).cast("int").alias("run"), "*")
+    )
+    new.select(
+        "object_key", "etag", "payer_account_id", "billing_period", "report_layout",
+        F.lit(run).cast("int").alias("run"),
+    ).write.mode("append").parquet(ledger)
+    return result

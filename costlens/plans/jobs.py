@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators import deliveries, demand, normalize, pricing, reports, sizing
+from costlens.operators import deliveries, demand, forecast, normalize, pricing, reports, sizing
 from costlens.plans import recommend
 from costlens.plans.ingest import ingest_reports
 from costlens.sources import tables
@@ -313,3 +313,14 @@ def register_line_item_tables(spark, data_dir, table: str = "line_items"):
         "line_item_usage_account_id",
         "product_region",
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Forecasts and anomalies.
+
+
+def forecast_monthly_cost(spark, data_dir):
+    return forecast.forecast_monthly_cost(_items(spark, data_dir))
+
+
+def daily_cost_anomalies(spark, data_dir):
+    return forecast.daily_cost_anomalies(_items(spark, data_dir))

@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared CTE files, in dependency order, and the names that mark a use.
 SHARED = (
-    ("line_items", ("line_items",)),
+    ("line_items", ("line_items", "parquet_latest", "csv_latest")),
     (
         "demand",
         (
