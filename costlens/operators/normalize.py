@@ -56,23 +56,23 @@ def missing_columns(columns: list[str]) -> list[str]:
     return sorted(f.name for f in schemas.LINE_ITEM_DATA.fields if f.name not in mapped)
 
 
-def canonical_columns(raw: DataFrame) -> list[Column]:
-    """The 65 canonical data columns as expressions over `raw`."""
+def canonical_columns(raw: DataFrame) -> list[str]:
+    """The 65 canonical data columns as SQL expressions over `raw`."""
     mapping = column_mapping(raw.columns)
     types = {f.name: f.dataType for f in raw.schema.fields}
     out = []
     for field in schemas.LINE_ITEM_DATA.fields:
         src = mapping.get(field.name)
         if src is None:
-            expr = F.lit(None).cast(field.dataType)
+            expr = f"CAST(NULL AS {field.dataType.simpleString()})"
         else:
-            expr = parse.convert(F.col(f"`{src}`"), types[src], field.dataType)
-        if field.name in schemas.FOLDER_FALLBACKS and schemas.FOLDER_FALLBACKS[field.name] in types:
-            folder = schemas.FOLDER_FALLBACKS[field.name]
-            expr = F.coalesce(expr, parse.blank_to_null(F.col(folder).cast("string")))
+            expr = parse.convert_sql(parse.quote(src), types[src], field.dataType)
+        folder = schemas.FOLDER_FALLBACKS.get(field.name)
+        if folder in types:
+            expr = f"coalesce({expr}, {parse.blank_to_null_sql(f'CAST({parse.quote(folder)} AS STRING)')})"
         if field.name == "product_region":
-            expr = F.coalesce(expr, F.lit(schemas.GLOBAL_REGION))
-        out.append(expr.alias(field.name))
+            expr = f"coalesce({expr}, '{schemas.GLOBAL_REGION}')"
+        out.append(f"{expr} AS {field.name}")
     return out
 
 
@@ -80,20 +80,20 @@ def normalize_report(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical 66-column line items from a raw report of either layout.
 
     Columns in `keep` (for example a delivery id) are carried through after
-    the canonical ones.
+    the canonical ones. The conversion is one projection, planned from SQL
+    text in a single call.
     """
     folder = schemas.FOLDER_FALLBACKS["billing_period"]
-    period = F.to_date(F.col("bill_billing_period_start_date"))
-    extra = [F.col(f"`{k}`") for k in keep]
+    exprs = canonical_columns(raw)
+    extra = [parse.quote(k) for k in keep]
     if folder in raw.columns:
-        extra.append(F.col(folder).cast("date").alias("__folder_period"))
-        period = F.coalesce(period, F.col("__folder_period"))
-    typed = raw.select(*canonical_columns(raw), *extra)
-    return typed.select(
-        *[F.col(f.name) for f in schemas.LINE_ITEM_DATA.fields],
-        period.alias("billing_period"),
-        *[F.col(f"`{k}`") for k in keep],
-    )
+        extra.append(f"CAST({parse.quote(folder)} AS DATE) AS __folder_period")
+        period = "coalesce(to_date(bill_billing_period_start_date), __folder_period)"
+    else:
+        period = "to_date(bill_billing_period_start_date)"
+    typed = raw.selectExpr(*exprs, *extra)
+    names = [f.name for f in schemas.LINE_ITEM_DATA.fields]
+    return typed.selectExpr(*names, f"{period} AS billing_period", *extra[: len(keep)])
 
 
 def cast_failure_counts(raw: DataFrame, table_name: str) -> DataFrame:
@@ -115,10 +115,10 @@ def cast_failure_counts(raw: DataFrame, table_name: str) -> DataFrame:
         )
     aggs = []
     for i, (canon, src) in enumerate(checked):
-        c = F.col(f"`{src}`")
-        aggs.append(F.count_if(F.trim(c) != "").alias(f"n{i}"))
-        aggs.append(F.count_if(parse.parse_failed(c, types[src], targets[canon])).alias(f"f{i}"))
-    counts = raw.agg(*aggs)
+        c = parse.quote(src)
+        aggs.append(f"count_if(trim(CAST({c} AS STRING)) != '') AS n{i}")
+        aggs.append(f"count_if({parse.failed_sql(c, types[src], targets[canon])}) AS f{i}")
+    counts = raw.selectExpr(*aggs)
     rows = F.array(
         *[
             F.struct(

@@ -32,7 +32,7 @@ def capacity_on_demand_rates(prices: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("pricedescription").contains("(free tier)"), F.lit(False))
     )
     return rows.groupBy("sku").agg(
-        F.max(parse_double(F.col("priceperunit"))).alias("on_demand_rate"),
+        F.max(parse_double("priceperunit")).alias("on_demand_rate"),
         F.count(F.lit(1)).alias("rate_rows"),
     )
 
@@ -41,7 +41,7 @@ def pivot_offer_fees(prices: DataFrame) -> DataFrame:
     """One row per reserved offer with its upfront fee and recurring rate."""
     reserved = prices.where(F.col("termtype") == "Reserved").select(
         "*",
-        parse_double(F.col("priceperunit")).alias("price"),
+        parse_double("priceperunit").alias("price"),
         F.regexp_extract(F.col("leasecontractlength"), r"^\s*([0-9]+)", 1)
         .try_cast("int")
         .alias("leaseterm"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators.deliveries import latest_delivery
+from costlens.operators.deliveries import latest_deliveries, latest_delivery
 from costlens.operators.normalize import normalize_report
 from costlens.session import bounded_broadcast, ensure_checkpoint_dir
 from costlens.sources import tables
@@ -44,8 +44,21 @@ def ingest_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line items of every raw report layout in the data folder."""
-    return ingest_parquet_report(spark, data_dir).unionByName(ingest_csv_report(spark, data_dir))
+    """Line items of every raw report layout in the data folder.
+
+    Both layouts' newest deliveries are found in one small job (see
+    `latest_deliveries`) before the rows are filtered in their scans.
+    """
+    raws = {name: tables.read_table(spark, data_dir, name) for name in tables.RAW_REPORTS}
+    items = {
+        name: normalize_report(raw, keep=(DELIVERY_COLUMN,)) for name, raw in raws.items()
+    }
+    newest = latest_deliveries(items, MONTH_KEYS, DELIVERY_COLUMN)
+    frames = [newest[name].drop(DELIVERY_COLUMN) for name in tables.RAW_REPORTS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 # Incremental reload driven by report-file notices.

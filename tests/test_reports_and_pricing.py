@@ -82,12 +82,12 @@ def test_parse_rules(spark):
           "2024-01-01T05:00Z", "2024-01-01T05:00:00.000000Z", "2023-11-02T00:00:00.000000.000Z", "junk")],
         "a string, b string, c string, d string, e string, f string, g string, h string, i string, j string, k string")
     r = df.select(
-        parse.parse_double(F.col("a")).alias("a"), parse.parse_double(F.col("b")).alias("b"),
-        parse.parse_double(F.col("c")).alias("c"), parse.parse_double(F.col("d")).alias("d"),
-        parse.parse_double(F.col("e")).alias("e"), parse.parse_bigint(F.col("f")).alias("f"),
-        parse.parse_bigint(F.col("g")).alias("g"), parse.parse_timestamp(F.col("h")).alias("h"),
-        parse.parse_timestamp(F.col("i")).alias("i"), parse.parse_timestamp(F.col("j")).alias("j"),
-        parse.parse_timestamp(F.col("k")).alias("k"),
+        parse.parse_double("a").alias("a"), parse.parse_double("b").alias("b"),
+        parse.parse_double("c").alias("c"), parse.parse_double("d").alias("d"),
+        parse.parse_double("e").alias("e"), parse.parse_bigint("f").alias("f"),
+        parse.parse_bigint("g").alias("g"), parse.parse_timestamp("h").alias("h"),
+        parse.parse_timestamp("i").alias("i"), parse.parse_timestamp("j").alias("j"),
+        parse.parse_timestamp("k").alias("k"),
     ).first()
     assert (r.a, r.b, r.c, r.d, r.e, r.f, r.g) == (1e-05, 3.0, None, None, None, 8, None)
     assert r.h == datetime(2024, 1, 1, 5) and r.i == datetime(2024, 1, 1, 5)
