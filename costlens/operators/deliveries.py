@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.billing import exact
 from costlens.operators.joins import join_keys
-from costlens.session import bounded_broadcast
+from costlens.session import INLINE_ROW_LIMIT, bounded_broadcast, literal_frame
 
 
 def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFrame:
@@ -29,14 +29,15 @@ def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFr
     return join_keys(df, newest, [*keys, version], "left_semi")
 
 
-def latest_deliveries(frames: dict, keys, version: str = "delivery_id", max_rows: int = 2_000_000):
+def latest_deliveries(frames: dict, keys, version: str = "delivery_id"):
     """`latest_delivery` for several frames at once, with one size-checked job.
 
     The newest version of each group is tiny (one row per payer and month).
-    All frames' newest versions are gathered in a single small job, checked
-    against `max_rows`, and shipped back as broadcast lookup tables, so each
-    frame is filtered in its scan stage and its rows are never shuffled. Over
-    the limit, each frame falls back to a shuffled semi join.
+    All frames' newest versions are gathered in a single small job; up to
+    INLINE_ROW_LIMIT rows they return as literal broadcast lookups, so each
+    frame is filtered in its scan stage and its rows are never shuffled.
+    Beyond that, each frame uses `latest_delivery` (size-checked broadcast of
+    the aggregate, else a shuffled semi join).
     """
     keys = list(keys)
     names = list(frames)
@@ -47,15 +48,15 @@ def latest_deliveries(frames: dict, keys, version: str = "delivery_id", max_rows
         newest = frames[name].groupBy(*keys).agg(F.max(version).alias(version))
         newest = newest.withColumn("__frame", F.lit(i))
         tagged = newest if tagged is None else tagged.unionByName(newest)
-    rows = tagged.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    rows = tagged.limit(INLINE_ROW_LIMIT + 1).collect()
+    if len(rows) > INLINE_ROW_LIMIT:
         return {name: latest_delivery(df, keys, version) for name, df in frames.items()}
     spark = tagged.sparkSession
     schema = tagged.drop("__frame").schema
     out = {}
     for i, name in enumerate(names):
         mine = [tuple(r)[:-1] for r in rows if r["__frame"] == i]
-        lookup = F.broadcast(spark.createDataFrame(mine, schema))
+        lookup = F.broadcast(literal_frame(spark, mine, schema))
         out[name] = join_keys(frames[name], lookup, [*keys, version], "left_semi")
     return out
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # shuffling the large side. Above it, Spark plans a shuffled join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Lookups up to this many rows are inlined into the plan as literal rows.
+INLINE_ROW_LIMIT = 10_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
@@ -54,3 +57,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small DataFrame whose rows are literals inside the plan (no Python RDD)."""
+    fields = schema.fields
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+        for row in rows
+    ]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))
