@@ -73,14 +73,13 @@ def size_instance_offers(
         return sizing.quantity(level, F.col("hours_at_least"), b, hours, rule)
 
     # Offer term codes are unique per SKU, so (group, offer term) identifies a
-    # row of `priced`; the other columns ride along with first().
+    # row of `priced`. Only the sizing inputs are aggregated (a hash
+    # aggregate); the other offer columns and resource ids join back after.
     ident = [*keys, "offertermcode"]
-    rest = [c for c in priced.columns if c not in ident]
-    return joined.groupBy(*ident).agg(
-        *[F.first(c).alias(c) for c in rest],
-        qty(0).alias("qty_by_instances"),
-        qty(1).alias("qty_by_usage"),
+    sized = joined.groupBy(*ident).agg(
+        qty(0).alias("qty_by_instances"), qty(1).alias("qty_by_usage")
     )
+    return join_keys(priced, sized, ident)
 
 
 def recommend_instances(
@@ -339,13 +338,12 @@ def recommend_capacity(
     curve = sizing.demand_duration_curve(units, keys, "units")
     joined = join_keys(priced, curve, keys, "left")
     ident = [*keys, "o_offertermcode", "o_leaseterm", "o_purchaseoption"]
-    rest = [c for c in priced.columns if c not in ident]
-    sized = joined.groupBy(*ident).agg(
-        *[F.first(c).alias(c) for c in rest],
+    quantities = joined.groupBy(*ident).agg(
         sizing.quantity(
             F.col("level"), F.col("hours_at_least"), F.col("o_breakevenpercentage"), hours, rule
         ).alias("q")
     )
+    sized = join_keys(priced, quantities, ident)
     scale = F.lit(block_size)
     return sized.select(
         *keys,
