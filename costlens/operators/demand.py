@@ -10,13 +10,14 @@ and the window length is known from its bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions.billing import exact, hour_of, on_demand_reservable, tenancy_or_shared
 from costlens.operators.joins import join_keys
 from costlens.operators.reports import scope_line_items
+from costlens.session import ensure_checkpoint_dir
 
 # Columns that identify a reservation purchase group.
 GROUP_KEYS = (
@@ -152,11 +153,72 @@ def group_resource_ids(groups: DataFrame) -> DataFrame:
     )
 
 
-def demand(items: DataFrame, start: str, end: str, scope: str = REGIONAL, payer=None):
-    """(groups, hourly demand) of the eligible usage in [start, end)."""
-    eligible = eligible_resource_rows(items, start, end, payer)
-    groups = purchase_groups(latest_resource_configuration(eligible), scope)
-    return groups, fleet_hourly_demand(resource_hourly_usage(eligible), groups)
+def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
+    """Per (payer, resource, hour): exact usage and the resource's purchase group.
+
+    One aggregation yields each hour's usage and the greatest configuration
+    seen in it; the resource's latest configuration is then the max over its
+    hours, taken by a window whose partition is one resource (at most one row
+    per hour of the window). This replaces a second scan and a join.
+    """
+    per_hour = eligible.groupBy(
+        F.col("bill_payer_account_id").alias("payer_account_id"),
+        F.col("line_item_resource_id").alias("resource_id"),
+        hour_of("line_item_usage_start_date").alias("hour"),
+    ).agg(
+        F.sum(exact("line_item_usage_amount")).alias("usage"),
+        F.count("line_item_usage_amount").alias("amounts"),
+        _configuration().alias("c"),
+    )
+    latest = F.max("c").over(Window.partitionBy(*RESOURCE_KEYS))
+    region = latest.getField("region")
+    if scope == REGIONAL:
+        location = region
+    elif scope == ZONAL:
+        location = F.coalesce(latest.getField("availability_zone"), region)
+    else:
+        raise ValueError(f"scope must be {REGIONAL!r} or {ZONAL!r}, not {scope!r}")
+    return per_hour.select(
+        *RESOURCE_KEYS,
+        "hour",
+        "usage",
+        "amounts",
+        location.alias("location"),
+        latest.getField("sku").alias("sku"),
+        latest.getField("usage_type").alias("usage_type"),
+        latest.getField("operation").alias("operation"),
+        tenancy_or_shared(latest.getField("tenancy")).alias("tenancy"),
+        latest.getField("service_code").alias("service_code"),
+    )
+
+
+def demand(
+    items: DataFrame,
+    start: str,
+    end: str,
+    scope: str = REGIONAL,
+    payer=None,
+    reuse: bool = False,
+):
+    """(groups, hourly demand) of the eligible usage in [start, end).
+
+    With `reuse`, the per-resource-hour table is checkpointed to the shared
+    checkpoint folder once, so callers that read demand several times (curves,
+    resource ids, savings) scan the line items once.
+    """
+    hours = assigned_hours(eligible_resource_rows(items, start, end, payer), scope)
+    if reuse:
+        ensure_checkpoint_dir(hours.sparkSession)
+        hours = hours.checkpoint(eager=True)
+    groups = hours.select(*RESOURCE_KEYS, *GROUP_KEYS[1:]).distinct()
+    running = hours.where(F.col("amounts") > 0)
+    capped = F.when(
+        (F.col("service_code") == schemas.CAPACITY_SERVICE) | (F.col("usage") <= 1), F.col("usage")
+    ).otherwise(F.lit(1).cast("decimal(38,10)"))
+    fleet = running.groupBy(*GROUP_KEYS, "hour").agg(
+        F.count(F.lit(1)).alias("instances"), F.sum(capped).alias("usage")
+    )
+    return groups, fleet
 
 
 def capacity_rows(items: DataFrame, start: str, end: str, account=None) -> DataFrame:

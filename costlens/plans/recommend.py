@@ -99,7 +99,7 @@ def recommend_instances(
     """
     keys = list(dm.GROUP_KEYS)
     hours = window_hour_count(start, end)
-    groups, fleet = dm.demand(items, start, end, scope, payer)
+    groups, fleet = dm.demand(items, start, end, scope, payer, reuse=True)
     priced = _priced_groups(fleet, groups, offers, keys)
     sized = size_instance_offers(fleet, priced, keys, hours, rule)
     return sized.select(
@@ -140,7 +140,7 @@ def recommendation_savings(
     """Window savings had each recommended instance quantity been bought."""
     keys = list(dm.GROUP_KEYS)
     hours = window_hour_count(start, end)
-    groups, fleet = dm.demand(items, start, end, dm.REGIONAL, payer)
+    groups, fleet = dm.demand(items, start, end, dm.REGIONAL, payer, reuse=True)
     priced = _priced_groups(fleet, groups, offers, keys)
     sized = size_instance_offers(fleet, priced, keys, hours, sizing.BREAKEVEN).where(
         F.col("offertermcode").isNotNull() & (F.col("qty_by_instances") > 0)
@@ -232,7 +232,7 @@ def purchase_plan_across_offers(
     """
     keys = list(dm.GROUP_KEYS)
     hours = window_hour_count(start, end)
-    groups, fleet = dm.demand(items, start, end, dm.REGIONAL, payer)
+    groups, fleet = dm.demand(items, start, end, dm.REGIONAL, payer, reuse=True)
     curve = sizing.demand_duration_curve(fleet, keys, "instances")
     up = Window.partitionBy(*keys).orderBy("level")
     segments = curve.select(
