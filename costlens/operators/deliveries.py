@@ -29,20 +29,14 @@ def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFr
     return join_keys(df, newest, [*keys, version], "left_semi")
 
 
-def latest_deliveries(frames: dict, keys, version: str = "delivery_id"):
-    """`latest_delivery` for several frames at once, with one size-checked job.
-
-    The newest version of each group is tiny (one row per payer and month).
-    All frames' newest versions are gathered in a single small job; up to
-    INLINE_ROW_LIMIT rows they return as literal broadcast lookups, so each
-    frame is filtered in its scan stage and its rows are never shuffled.
-    Beyond that, each frame uses `latest_delivery` (size-checked broadcast of
-    the aggregate, else a shuffled semi join).
+def newest_versions(frames: dict, keys, version: str = "delivery_id"):
+    """Each frame's newest `version` per group of `keys`, gathered in one small job.
+
+    Returns {name: [rows]} when all of them fit in INLINE_ROW_LIMIT rows, else
+    None. Each row is (*keys, version).
     """
     keys = list(keys)
     names = list(frames)
-    if not names:
-        return {}
     tagged = None
     for i, name in enumerate(names):
         newest = frames[name].groupBy(*keys).agg(F.max(version).alias(version))
@@ -50,17 +44,34 @@ def latest_deliveries(frames: dict, keys, version: str = "delivery_id"):
         tagged = newest if tagged is None else tagged.unionByName(newest)
     rows = tagged.limit(INLINE_ROW_LIMIT + 1).collect()
     if len(rows) > INLINE_ROW_LIMIT:
+        return None
+    return {name: [tuple(r)[:-1] for r in rows if r["__frame"] == i] for i, name in enumerate(names)}
+
+
+def keep_newest(frames: dict, rows_by_name, keys, version: str = "delivery_id") -> dict:
+    """Filter each frame to its newest versions.
+
+    With `rows_by_name` (from `newest_versions`) the lookups are literal
+    broadcast relations, so each frame is filtered in its scan stage and its
+    rows are never shuffled. Without it, each frame uses `latest_delivery`
+    (size-checked broadcast of the aggregate, else a shuffled semi join).
+    """
+    keys = list(keys)
+    if rows_by_name is None:
         return {name: latest_delivery(df, keys, version) for name, df in frames.items()}
-    spark = tagged.sparkSession
-    schema = tagged.drop("__frame").schema
     out = {}
-    for i, name in enumerate(names):
-        mine = [tuple(r)[:-1] for r in rows if r["__frame"] == i]
-        lookup = F.broadcast(literal_frame(spark, mine, schema))
-        out[name] = join_keys(frames[name], lookup, [*keys, version], "left_semi")
+    for name, df in frames.items():
+        schema = df.select(*keys, version).schema
+        lookup = F.broadcast(literal_frame(df.sparkSession, rows_by_name[name], schema))
+        out[name] = join_keys(df, lookup, [*keys, version], "left_semi")
     return out
 
 
+def latest_deliveries(frames: dict, keys, version: str = "delivery_id") -> dict:
+    """`latest_delivery` for several frames at once, with one size-checked job."""
+    return keep_newest(frames, newest_versions(frames, keys, version), keys, version)
+
+
 def delivery_diff(
     raw: DataFrame,
     payer: str = "bill_payer_account_id",

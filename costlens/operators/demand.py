@@ -17,7 +17,7 @@ from costlens import schemas
 from costlens.functions.billing import exact, hour_of, on_demand_reservable, tenancy_or_shared
 from costlens.operators.joins import join_keys
 from costlens.operators.reports import scope_line_items
-from costlens.session import ensure_checkpoint_dir
+from costlens.session import materialize
 
 # Columns that identify a reservation purchase group.
 GROUP_KEYS = (
@@ -202,14 +202,13 @@ def demand(
 ):
     """(groups, hourly demand) of the eligible usage in [start, end).
 
-    With `reuse`, the per-resource-hour table is checkpointed to the shared
-    checkpoint folder once, so callers that read demand several times (curves,
+    With `reuse`, the per-resource-hour table is written once to the shared
+    checkpoint folder, so callers that read demand several times (curves,
     resource ids, savings) scan the line items once.
     """
     hours = assigned_hours(eligible_resource_rows(items, start, end, payer), scope)
     if reuse:
-        ensure_checkpoint_dir(hours.sparkSession)
-        hours = hours.checkpoint(eager=True)
+        hours = materialize(hours, "resource-hours")
     groups = hours.select(*RESOURCE_KEYS, *GROUP_KEYS[1:]).distinct()
     running = hours.where(F.col("amounts") > 0)
     capped = F.when(

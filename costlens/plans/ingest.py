@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators.deliveries import latest_deliveries, latest_delivery
+from costlens.operators.deliveries import keep_newest, latest_delivery, newest_versions
 from costlens.operators.normalize import normalize_report
-from costlens.session import bounded_broadcast, ensure_checkpoint_dir
+from costlens.session import bounded_broadcast, materialize
 from costlens.sources import tables
 from costlens.sources.sinks import replace_billing_periods
 
@@ -43,17 +43,47 @@ def ingest_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_line_items(tables.read_table(spark, data_dir, tables.CUR_CSV))
 
 
+# Newest deliveries per (payer, month) of raw report folders, keyed by the
+# folders' file listings (path, size, modification time): any new or rewritten
+# file changes the key. The values are small (one row per payer and month).
+_NEWEST_BY_LISTING: dict = {}
+
+
+def file_listing(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of every file under `path`, sorted."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items of every raw report layout in the data folder.
 
     Both layouts' newest deliveries are found in one small job (see
-    `latest_deliveries`) before the rows are filtered in their scans.
+    `newest_versions`), remembered for as long as the raw files are unchanged,
+    and applied as broadcast filters in the scans.
     """
     raws = {name: tables.read_table(spark, data_dir, name) for name in tables.RAW_REPORTS}
     items = {
         name: normalize_report(raw, keep=(DELIVERY_COLUMN,)) for name, raw in raws.items()
     }
-    newest = latest_deliveries(items, MONTH_KEYS, DELIVERY_COLUMN)
+    listing = tuple(
+        file_listing(spark, tables.table_path(data_dir, name)) for name in tables.RAW_REPORTS
+    )
+    rows = _NEWEST_BY_LISTING.get(listing)
+    if rows is None:
+        rows = newest_versions(items, MONTH_KEYS, DELIVERY_COLUMN)
+        if rows is not None:
+            if len(_NEWEST_BY_LISTING) >= 16:
+                _NEWEST_BY_LISTING.pop(next(iter(_NEWEST_BY_LISTING)))
+            _NEWEST_BY_LISTING[listing] = rows
+    newest = keep_newest(items, rows, MONTH_KEYS, DELIVERY_COLUMN)
     frames = [newest[name].drop(DELIVERY_COLUMN) for name in tables.RAW_REPORTS]
     out = frames[0]
     for f in frames[1:]:
@@ -110,12 +140,11 @@ def ingest_changed_files(
     in full by the next one. Returns the reloaded months with their count of
     new versions, already computed (the ledger write does not change it).
     """
-    # The unseen versions are checkpointed before anything is written, so the
+    # The unseen versions are written out before anything else is, so the
     # ledger append below cannot re-read a ledger that already holds them.
-    ensure_checkpoint_dir(spark)
     seen = read_ledger(spark, ledger).select("object_key", "etag")
     new = file_versions(notices).join(seen, ["object_key", "etag"], "left_anti")
-    new = new.checkpoint(eager=True)
+    new = materialize(new, "new-file-versions")
     months = new.groupBy("payer_account_id", "billing_period", "report_layout").agg(
         F.count(F.lit(1)).alias("new_versions")
     )
@@ -134,6 +163,7 @@ def ingest_changed_files(
         .agg(F.sum("new_versions").cast("bigint").alias("new_versions"))
         .select(F.lit(run).cast("int").alias("run"), "*")
     )
+    result = materialize(result, "reloaded-months")
     new.select(
         "object_key", "etag", "payer_account_id", "billing_period", "report_layout",
         F.lit(run).cast("int").alias("run"),
