@@ -36,3 +36,9 @@ def test_written_table_prunes_partitions_and_pushes_filters(spark, small_dir, tm
     plan = _plan(reports.external_transfer_cost(scoped))
     assert "PartitionFilters: [isnotnull(bill_payer_account_id" in plan
     assert "PushedFilters: [IsNotNull(line_item_usage_start_date)" in plan
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, small_dir):
+    plan = _plan(jobs.top_resources_by_cost(spark, small_dir))
+    below_exchange = plan.split("Exchange hashpartitioning(payer_account_id", 1)[1]
+    assert "WindowGroupLimit" in below_exchange
