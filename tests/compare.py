@@ -24,10 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -36,7 +34,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Floats sort by a rounded value; the comparison itself uses a tolerance.
+    return tuple(
+        (x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
 
 
 def rows_equal(spark_rows, duck_rows, rel: float = 1e-9):
