@@ -317,7 +317,10 @@ def recommend_capacity(
     ).agg(
         F.max("product_sku").alias("sku"),
         F.array_sort(F.collect_set("line_item_resource_id")).alias("resource_ids"),
-        F.sum(F.col("line_item_usage_amount").cast("decimal(38,10)")).alias("total"),
+        F.coalesce(
+            F.sum(F.col("line_item_usage_amount").cast("decimal(38,10)")),
+            F.lit(0).cast("decimal(38,10)"),
+        ).alias("total"),
     )
     offer_cols = [
         "offertermcode",

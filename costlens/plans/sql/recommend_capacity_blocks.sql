@@ -2,7 +2,7 @@ WITH info AS (
   SELECT line_item_usage_account_id AS usage_account_id, product_region AS region,
          product_usage_type AS usage_type, max(product_sku) AS sku,
          list_sort(list(DISTINCT line_item_resource_id) FILTER (WHERE line_item_resource_id IS NOT NULL)) AS resource_ids,
-         sum(CAST(line_item_usage_amount AS DECIMAL(38,10))) AS total
+         coalesce(sum(CAST(line_item_usage_amount AS DECIMAL(38,10))), 0) AS total
   FROM capacity_rows GROUP BY 1, 2, 3
 ), curve AS (
   SELECT *, sum(hours) OVER (PARTITION BY usage_account_id, region, usage_type ORDER BY level DESC
