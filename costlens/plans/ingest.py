@@ -169,3 +169,13 @@ def ingest_changed_files(
         F.lit(run).cast("int").alias("run"),
     ).write.mode("append").parquet(ledger)
     return result
+
+
+def ingest_report(raw: DataFrame, target: str) -> list[tuple[str, str]]:
+    """Load a raw report of either layout into the line-item table at `target`.
+
+    Each (payer, billing month) in the report is replaced whole by its newest
+    delivery, so loading the same report twice leaves the same table.
+    Returns the replaced months.
+    """
+    return replace_billing_periods(report_line_items(raw), target)

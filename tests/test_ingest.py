@@ -76,3 +76,31 @@ def test_registered_table_lists_every_partition(spark, tmp_path):
     table = sinks.register_line_items(spark, "test_line_items", target)
     assert sorted(r.product_region for r in table.select("product_region").collect()) == ["a", "global"]
     assert spark.sql("SHOW PARTITIONS test_line_items").count() == 2
+
+
+def test_ingesting_a_report_twice_equals_once(spark, small_dir, tmp_path):
+    from costlens.plans.ingest import ingest_report, report_line_items
+    from costlens.sources import tables
+
+    raw = tables.read_table(spark, small_dir, tables.CUR_PARQUET)
+    target = str(tmp_path / "items")
+    first = ingest_report(raw, target)
+    once = sorted(tuple(r) for r in sinks.read_line_items(spark, target).select(
+        "bill_payer_account_id", "billing_period", "line_item_unblended_cost").collect())
+    assert ingest_report(raw, target) == first
+    twice = sorted(tuple(r) for r in sinks.read_line_items(spark, target).select(
+        "bill_payer_account_id", "billing_period", "line_item_unblended_cost").collect())
+    assert once == twice and len(once) == report_line_items(raw).count()
+
+
+def test_register_tables_declares_both(spark, small_dir, tmp_path):
+    from costlens.sources import tables
+
+    items_path = str(tmp_path / "items")
+    sinks.write_line_items(line_items(spark, [{"line_item_usage_start_date": hour(1)}]), items_path)
+    offers_path = str(tmp_path / "offers")
+    offers = tables.read_table(spark, small_dir, tables.INSTANCE_OFFERS)
+    offers.write.option("sep", "|").option("header", True).option("quote", "\u0000").csv(offers_path)
+    sinks.register_tables(spark, "billing_test", {"line_items": items_path, "instance_offers": offers_path})
+    assert spark.table("billing_test.line_items").count() == 1
+    assert spark.table("billing_test.instance_offers").count() == offers.count()
