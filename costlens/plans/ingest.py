@@ -48,6 +48,10 @@ def ingest_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # file changes the key. The values are small (one row per payer and month).
 _NEWEST_BY_LISTING: dict = {}
 
+# Folders with more files than this are not listed file by file for the memo;
+# their newest deliveries are recomputed (one small job) on every read.
+MEMO_FILE_LIMIT = 1000
+
 
 def file_listing(spark: SparkSession, path: str) -> tuple:
     """(path, length, modification time) of every file under `path`, sorted."""
@@ -73,13 +77,15 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     items = {
         name: normalize_report(raw, keep=(DELIVERY_COLUMN,)) for name, raw in raws.items()
     }
-    listing = tuple(
-        file_listing(spark, tables.table_path(data_dir, name)) for name in tables.RAW_REPORTS
-    )
-    rows = _NEWEST_BY_LISTING.get(listing)
+    listing = None
+    if all(len(raw.inputFiles()) <= MEMO_FILE_LIMIT for raw in raws.values()):
+        listing = tuple(
+            file_listing(spark, tables.table_path(data_dir, name)) for name in tables.RAW_REPORTS
+        )
+    rows = _NEWEST_BY_LISTING.get(listing) if listing is not None else None
     if rows is None:
         rows = newest_versions(items, MONTH_KEYS, DELIVERY_COLUMN)
-        if rows is not None:
+        if rows is not None and listing is not None:
             if len(_NEWEST_BY_LISTING) >= 16:
                 _NEWEST_BY_LISTING.pop(next(iter(_NEWEST_BY_LISTING)))
             _NEWEST_BY_LISTING[listing] = rows
