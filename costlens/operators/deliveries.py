@@ -16,6 +16,17 @@ from costlens.operators.joins import join_keys
 from costlens.session import INLINE_ROW_LIMIT, bounded_broadcast, literal_frame
 
 
+def _newest(df: DataFrame, keys, version: str) -> DataFrame:
+    """Greatest `version` per group of `keys`.
+
+    The distinct (keys, version) pairs come first, from a hash aggregate with
+    the text version as a key; the text max then runs on those few rows only
+    (a max over text cannot use a hash aggregate and would sort every row).
+    """
+    pairs = df.select(*keys, version).distinct()
+    return pairs.groupBy(*keys).agg(F.max(version).alias(version))
+
+
 def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFrame:
     """Rows of the greatest `version` within each group of `keys`.
 
@@ -24,7 +35,7 @@ def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFr
     scan stage and the rows themselves are never shuffled.
     """
     keys = list(keys)
-    newest = df.groupBy(*keys).agg(F.max(version).alias(version))
+    newest = _newest(df, keys, version)
     newest = bounded_broadcast(newest)
     return join_keys(df, newest, [*keys, version], "left_semi")
 
@@ -39,8 +50,7 @@ def newest_versions(frames: dict, keys, version: str = "delivery_id"):
     names = list(frames)
     tagged = None
     for i, name in enumerate(names):
-        newest = frames[name].groupBy(*keys).agg(F.max(version).alias(version))
-        newest = newest.withColumn("__frame", F.lit(i))
+        newest = _newest(frames[name], keys, version).withColumn("__frame", F.lit(i))
         tagged = newest if tagged is None else tagged.unionByName(newest)
     rows = tagged.limit(INLINE_ROW_LIMIT + 1).collect()
     if len(rows) > INLINE_ROW_LIMIT:

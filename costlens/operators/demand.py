@@ -61,29 +61,48 @@ def eligible_resource_rows(items: DataFrame, start: str, end: str, payer=None) -
     return reservable_usage(scoped).where(F.col("line_item_resource_id").isNotNull())
 
 
-def _configuration() -> Column:
+# Attributes that make up a resource's configuration, as (output name, column),
+# compared in this order after the usage start when picking the latest.
+CONFIG_ATTRIBUTES = (
+    ("sku", "product_sku"),
+    ("usage_type", "product_usage_type"),
+    ("operation", "product_operation"),
+    ("tenancy", "product_tenancy"),
+    ("availability_zone", "line_item_availability_zone"),
+    ("region", "product_region"),
+    ("service_code", "product_service_code"),
+)
+CONFIG_NAMES = tuple(name for name, _ in CONFIG_ATTRIBUTES)
+
+
+def _config_columns() -> list[Column]:
+    return [F.col(src).alias(name) for name, src in CONFIG_ATTRIBUTES]
+
+
+def _latest_config(start: str = "latest_start") -> Column:
     # Latest usage start wins; ties go to the greatest attributes, NULL lowest
-    # (struct ordering compares field by field with NULL first).
-    return F.max(
-        F.struct(
-            F.col("line_item_usage_start_date").alias("latest_start"),
-            F.col("product_sku").alias("sku"),
-            F.col("product_usage_type").alias("usage_type"),
-            F.col("product_operation").alias("operation"),
-            F.col("product_tenancy").alias("tenancy"),
-            F.col("line_item_availability_zone").alias("availability_zone"),
-            F.col("product_region").alias("region"),
-            F.col("product_service_code").alias("service_code"),
-        )
-    )
+    # (struct ordering compares field by field with NULL first). Applied only
+    # to rows already reduced to one per configuration variant.
+    return F.max(F.struct(F.col(start).alias("latest_start"), *[F.col(n) for n in CONFIG_NAMES]))
 
 
-def latest_resource_configuration(eligible: DataFrame) -> DataFrame:
-    """Each resource's latest eligible configuration; its whole history counts there."""
-    latest = eligible.groupBy(
+def config_variants(eligible: DataFrame) -> DataFrame:
+    """One row per (payer, resource, configuration variant) with its latest start.
+
+    A hash aggregate with string keys and a timestamp buffer: it collapses the
+    line items to the few configurations each resource ever had before any
+    struct comparison runs.
+    """
+    return eligible.groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_resource_id").alias("resource_id"),
-    ).agg(_configuration().alias("c"))
+        *_config_columns(),
+    ).agg(F.max("line_item_usage_start_date").alias("latest_start"))
+
+
+def latest_resource_configuration(eligible: DataFrame) -> DataFrame:
+    """Each resource's latest eligible configuration; its whole history counts there."""
+    latest = config_variants(eligible).groupBy(*RESOURCE_KEYS).agg(_latest_config().alias("c"))
     return latest.select(
         "payer_account_id",
         "resource_id",
@@ -156,21 +175,26 @@ def group_resource_ids(groups: DataFrame) -> DataFrame:
 def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
     """Per (payer, resource, hour): exact usage and the resource's purchase group.
 
-    One aggregation yields each hour's usage and the greatest configuration
-    seen in it; the resource's latest configuration is then the max over its
-    hours, taken by a window whose partition is one resource (at most one row
-    per hour of the window). This replaces a second scan and a join.
+    A hash aggregate per (resource, hour, configuration variant) keeps numeric
+    buffers only; the resource's latest configuration is then the max over its
+    variant rows, taken by a window whose partition is one resource (at most a
+    few rows per hour of the window). The final per-hour sum reuses the
+    window's partitioning, so it adds no shuffle. This replaces a second scan
+    of the line items and a join.
     """
-    per_hour = eligible.groupBy(
+    per_variant = eligible.groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_resource_id").alias("resource_id"),
         hour_of("line_item_usage_start_date").alias("hour"),
+        *_config_columns(),
     ).agg(
         F.sum(exact("line_item_usage_amount")).alias("usage"),
         F.count("line_item_usage_amount").alias("amounts"),
-        _configuration().alias("c"),
+        F.max("line_item_usage_start_date").alias("latest_start"),
     )
-    latest = F.max("c").over(Window.partitionBy(*RESOURCE_KEYS))
+    latest = F.max(
+        F.struct(F.col("latest_start"), *[F.col(n) for n in CONFIG_NAMES])
+    ).over(Window.partitionBy(*RESOURCE_KEYS))
     region = latest.getField("region")
     if scope == REGIONAL:
         location = region
@@ -178,7 +202,7 @@ def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
         location = F.coalesce(latest.getField("availability_zone"), region)
     else:
         raise ValueError(f"scope must be {REGIONAL!r} or {ZONAL!r}, not {scope!r}")
-    return per_hour.select(
+    assigned = per_variant.select(
         *RESOURCE_KEYS,
         "hour",
         "usage",
@@ -190,6 +214,9 @@ def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
         tenancy_or_shared(latest.getField("tenancy")).alias("tenancy"),
         latest.getField("service_code").alias("service_code"),
     )
+    return assigned.groupBy(*RESOURCE_KEYS, "hour", *GROUP_KEYS[1:]).agg(
+        F.sum("usage").alias("usage"), F.sum("amounts").alias("amounts")
+    )
 
 
 def demand(
@@ -268,22 +295,38 @@ def capacity_hourly_demand(items: DataFrame, start: str, end: str, account=None)
 
 
 def resized_resources(eligible: DataFrame) -> DataFrame:
-    """Resources whose eligible usage changed SKU, with first and last SKU."""
-    start = F.col("line_item_usage_start_date")
-    per_resource = eligible.groupBy(
+    """Resources whose eligible usage changed SKU, with first and last SKU.
+
+    Works on configuration variants (one row per resource and configuration,
+    from hash aggregates), so the struct comparisons only see those rows.
+    """
+    variants = eligible.groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_resource_id").alias("resource_id"),
+        *_config_columns(),
     ).agg(
-        # Earliest row first; among rows at that time the greatest SKU.
-        F.max_by("product_sku", F.struct(-F.unix_micros(start.cast("timestamp")), F.col("product_sku"))).alias(
-            "first_sku"
-        ),
-        _configuration().getField("sku").alias("last_sku"),
-        F.count_distinct("product_sku").alias("sku_count"),
-        F.min(start).alias("first_seen"),
-        F.max(start).alias("last_seen"),
+        F.min("line_item_usage_start_date").alias("first_start"),
+        F.max("line_item_usage_start_date").alias("latest_start"),
+    )
+    # The earliest start of each resource, by a window over its variant rows;
+    # the grouping below keeps the window's partitioning.
+    earliest = F.min("first_start").over(Window.partitionBy(*RESOURCE_KEYS))
+    per_resource = variants.withColumn("earliest", earliest).groupBy(*RESOURCE_KEYS).agg(
+        # Among the rows at the earliest start, the greatest SKU.
+        F.max(F.when(F.col("first_start") == F.col("earliest"), F.col("sku"))).alias("first_sku"),
+        _latest_config().getField("sku").alias("last_sku"),
+        F.count_distinct("sku").alias("sku_count"),
+        F.min("first_start").alias("first_seen"),
+        F.max("latest_start").alias("last_seen"),
+    )
+    return per_resource.where(F.col("sku_count") > 1).select(
+        *RESOURCE_KEYS,
+        "first_sku",
+        "last_sku",
+        "sku_count",
+        "first_seen",
+        "last_seen",
     )
-    return per_resource.where(F.col("sku_count") > 1)
 
 
 def normalized_unit_demand(items: DataFrame, start: str, end: str) -> DataFrame:

@@ -70,9 +70,16 @@ def _ranked(df: DataFrame, cols) -> DataFrame:
 def cost_by_service(items: DataFrame, start=None, end=None, payer=None) -> DataFrame:
     """Spend per payer and product code, dearest first, labelled by service name."""
     scoped = scope_line_items(items, payer=payer, start=start, end=end)
+    # Spend per (payer, code, service name) first: the name is a hash key, so
+    # the text max below only sees the few names of each product code.
+    per_name = scoped.groupBy(
+        _payer(),
+        F.col("line_item_product_code").alias("product_code"),
+        F.col("product_service_name").alias("name"),
+    ).agg(F.sum(exact(COST)).alias("cost"))
     return (
-        scoped.groupBy(_payer(), F.col("line_item_product_code").alias("product_code"))
-        .agg(F.max("product_service_name").alias("name"), _cost())
+        per_name.groupBy("payer_account_id", "product_code")
+        .agg(F.max("name").alias("name"), F.sum("cost").cast("double").alias("cost"))
         .select(
             "payer_account_id",
             "product_code",

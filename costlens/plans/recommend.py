@@ -310,17 +310,19 @@ def recommend_capacity(
     hours = window_hour_count(start, end)
     rows = dm.capacity_rows(items, start, end, account)
     units = dm.capacity_hourly_units(rows)
-    info = rows.groupBy(
+    # Per (group, sku, resource) first, with text values as hash keys; the
+    # group's greatest SKU and its id list then come from those few rows.
+    per_resource = rows.groupBy(
         F.col("line_item_usage_account_id").alias("usage_account_id"),
         F.col("product_region").alias("region"),
         F.col("product_usage_type").alias("usage_type"),
-    ).agg(
-        F.max("product_sku").alias("sku"),
-        F.array_sort(F.collect_set("line_item_resource_id")).alias("resource_ids"),
-        F.coalesce(
-            F.sum(F.col("line_item_usage_amount").cast("decimal(38,10)")),
-            F.lit(0).cast("decimal(38,10)"),
-        ).alias("total"),
+        F.col("product_sku").alias("sku"),
+        F.col("line_item_resource_id").alias("resource_id"),
+    ).agg(F.sum(F.col("line_item_usage_amount").cast("decimal(38,10)")).alias("total"))
+    info = per_resource.groupBy(*keys).agg(
+        F.max("sku").alias("sku"),
+        F.array_sort(F.collect_set("resource_id")).alias("resource_ids"),
+        F.coalesce(F.sum("total"), F.lit(0).cast("decimal(38,10)")).alias("total"),
     )
     offer_cols = [
         "offertermcode",

@@ -42,3 +42,14 @@ def test_top_k_limits_rows_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.top_resources_by_cost(spark, small_dir))
     below_exchange = plan.split("Exchange hashpartitioning(payer_account_id", 1)[1]
     assert "WindowGroupLimit" in below_exchange
+
+
+@pytest.mark.parametrize("name", ["fleet_hourly_demand", "recommend_instances", "breakeven_sensitivity",
+                                  "external_transfer_cost", "top_resources_by_cost", "delivery_diff"])
+def test_line_items_never_reach_a_sort_aggregate(spark, small_dir, name):
+    # A max over text or structs cannot use a hash aggregate; such maxima must
+    # only run after the line items were reduced by hash aggregates.
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    for line in plan.splitlines():
+        if "SortAggregate" in line:
+            assert "line_item_" not in line and "bill_payer_account_id" not in line, line
