@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import hour, line_items
@@ -104,3 +105,35 @@ def test_register_tables_declares_both(spark, small_dir, tmp_path):
     sinks.register_tables(spark, "billing_test", {"line_items": items_path, "instance_offers": offers_path})
     assert spark.table("billing_test.line_items").count() == 1
     assert spark.table("billing_test.instance_offers").count() == offers.count()
+
+
+def test_failed_staging_leaves_the_month_intact(spark, tmp_path):
+    target = str(tmp_path / "items")
+    jan = line_items(spark, [{"product_region": "X", "line_item_usage_start_date": hour(1)}])
+    sinks.write_line_items(jan, target)
+    # A correction whose computation fails while it is being staged.
+    broken = line_items(spark, [{"product_region": "X", "line_item_usage_start_date": hour(2)}]).withColumn(
+        "line_item_unblended_cost", F.raise_error(F.lit("bad input")).cast("double"))
+    with pytest.raises(Exception):
+        sinks.replace_billing_periods(broken, target, staging=str(tmp_path / "stage"))
+    (r,) = sinks.read_line_items(spark, target).collect()
+    assert r.line_item_usage_start_date == hour(1)
+
+
+def test_failed_incremental_run_leaves_the_ledger_unchanged(spark, small_dir, tmp_path):
+    from costlens.plans.ingest import ingest_changed_files, read_ledger
+    from costlens.sources import tables
+
+    notices = tables.read_table(spark, small_dir, tables.REPORT_FILES)
+    good = {"parquet": tables.read_table(spark, small_dir, tables.CUR_PARQUET),
+            "csv": tables.read_table(spark, small_dir, tables.CUR_CSV)}
+    target, ledger = str(tmp_path / "items"), str(tmp_path / "ledger")
+    early = notices.where(F.col("noticed_at") < F.to_timestamp_ntz(F.lit("2024-02-15")))
+    ingest_changed_files(spark, early, good, target, ledger, 1)
+    before = read_ledger(spark, ledger).count()
+    broken = dict(good, csv=good["csv"].withColumn("lineitem_unblendedcost", F.raise_error(F.lit("bad"))))
+    with pytest.raises(Exception):
+        ingest_changed_files(spark, notices, broken, target, ledger, 2)
+    assert read_ledger(spark, ledger).count() == before
+    reloaded = ingest_changed_files(spark, notices, good, target, ledger, 2)
+    assert reloaded.count() > 0
