@@ -228,7 +228,8 @@ def purchase_plan_across_offers(
     layer is bought from whichever option costs least over the window: on
     demand (rate x hours used) or an offer (its break-even fraction x rate x
     window hours, the term cost pro-rated to the window). Consecutive levels
-    with the same hours form one segment, so work stays per distinct level.
+    with the same hours form one segment, so work stays per distinct level. A
+    group without a usable offer stays on demand, with its costs unknown.
     """
     keys = list(dm.GROUP_KEYS)
     hours = window_hour_count(start, end)
@@ -247,7 +248,7 @@ def purchase_plan_across_offers(
         )
     )
     rate = F.col("ondemandhourlycost")
-    options = segments.join(offer_side, "sku").select(
+    options = segments.join(offer_side, "sku", "left").select(
         *keys,
         "level",
         "units",
