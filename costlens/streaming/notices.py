@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.streaming.changelog import changelog_writer, current_rows, run_to_end
+from costlens.streaming.changelog import (
+    ARRIVAL_WINDOW,
+    arrival_window,
+    changelog_writer,
+    current_rows,
+    run_to_end,
+)
 
 
 def dedupe_notices_stream(
@@ -44,12 +50,13 @@ STATUS_KEYS = ("payer_account_id", "billing_period", "delivery_id")
 def delivery_status_stream(notices: DataFrame, log: str, checkpoint: str) -> None:
     """Maintain per-delivery file counts as notices stream in.
 
-    The aggregation's state is one row per delivery holding its data object
-    keys; repeated or late notices only re-add what is already there.
+    The aggregation's state is one row per delivery and arrival window holding
+    its data object keys; repeated or late notices only re-add what is already
+    there, and windows leave the state once logged.
     """
+    timed, window = arrival_window(notices.where(F.col("payer_account_id").isNotNull()))
     per_delivery = (
-        notices.where(F.col("payer_account_id").isNotNull())
-        .groupBy(*STATUS_KEYS)
+        timed.groupBy(*STATUS_KEYS, window)
         .agg(
             F.collect_set(F.when(F.col("file_kind") == "data", F.col("object_key"))).alias(
                 "data_keys"
@@ -71,7 +78,17 @@ def delivery_status_stream(notices: DataFrame, log: str, checkpoint: str) -> Non
 
 def delivery_status(spark: SparkSession, log: str) -> DataFrame:
     """Per (payer, month) with data: its newest delivery and how complete it is."""
-    deliveries = current_rows(spark, log, STATUS_KEYS).where(F.col("has_data"))
+    windows = current_rows(spark, log, [*STATUS_KEYS, ARRIVAL_WINDOW])
+    deliveries = (
+        windows.groupBy(*STATUS_KEYS)
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("data_keys"))).alias("data_keys"),
+            F.max("has_data").alias("has_data"),
+            F.max("has_manifest").alias("has_manifest"),
+            F.max("last_noticed").alias("last_noticed"),
+        )
+        .where(F.col("has_data"))
+    )
     newest = Window.partitionBy("payer_account_id", "billing_period")
     return (
         deliveries.withColumn("newest", F.max("delivery_id").over(newest))
