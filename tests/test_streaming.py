@@ -43,3 +43,20 @@ def test_egress_stream_sees_a_delivery_without_egress(spark, tmp_path):
     stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(source)
     report_streams.external_transfer_stream(stream, log, ckpt)
     assert report_streams.external_transfer(spark, log).count() == 0
+
+
+def test_logged_windows_leave_the_state(spark, tmp_path):
+    import time
+
+    source, log, ckpt = (str(tmp_path / n) for n in ("source", "log", "ckpt"))
+    _delivery(spark, "d1", [("EC2", 1.0, None, None), ("S3", 2.0, None, None), ("RDS", 3.0, None, None)]).write.parquet(
+        os.path.join(source, "1"))
+    stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+    report_streams.cost_by_service_stream(stream, log, ckpt, window_length="1 second")
+    time.sleep(2.5)
+    _delivery(spark, "d2", [("EC2", 5.0, None, None)]).write.parquet(os.path.join(source, "2"))
+    query = report_streams.cost_by_service_stream(stream, log, ckpt, window_length="1 second")
+    kept = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert kept <= 1
+    rows = report_streams.cost_by_service(spark, log).collect()
+    assert [(r.delivery_id, r.product_code, r.cost) for r in rows] == [("d2", "EC2", 5.0)]
