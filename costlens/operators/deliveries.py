@@ -144,19 +144,23 @@ def delivery_inventory(notices: DataFrame) -> DataFrame:
 
     Repeated notices are identical rows, and every measure here is a distinct
     count, an extreme or a per-key latest value, so they need no dedupe pass.
+    Notices are first reduced per file version by a hash aggregate; a key's
+    latest version is then picked by a window over its few versions.
     """
     month = ["payer_account_id", "billing_period", "delivery_id"]
-    data = data_notices(notices)
-    per_key = data.groupBy(*month, "object_key").agg(
-        F.max_by("object_size", F.struct("modified_at", "etag")).alias("latest_size"),
-        F.count_distinct("etag").alias("versions"),
+    per_version = data_notices(notices).groupBy(*month, "object_key", "modified_at", "etag").agg(
+        F.max("object_size").alias("object_size"),
         F.min("noticed_at").alias("first_noticed"),
         F.max("noticed_at").alias("last_noticed"),
     )
-    per_delivery = per_key.groupBy(*month).agg(
-        F.count("object_key").alias("files"),
-        F.sum("versions").alias("versions"),
-        F.sum("latest_size").alias("bytes"),
+    newest_first = Window.partitionBy(*month, "object_key").orderBy(
+        F.col("modified_at").desc(), F.col("etag").desc()
+    )
+    ranked = per_version.withColumn("rank", F.row_number().over(newest_first))
+    per_delivery = ranked.groupBy(*month).agg(
+        F.count_distinct("object_key").alias("files"),
+        F.count_distinct("object_key", "etag").alias("versions"),
+        F.sum(F.when(F.col("rank") == 1, F.col("object_size"))).alias("bytes"),
         F.min("first_noticed").alias("first_noticed"),
         F.max("last_noticed").alias("last_noticed"),
     )
