@@ -95,3 +95,24 @@ def test_unpriced_group_keeps_one_row(spark):
                           for c in recommend.INSTANCE_OFFER_COLUMNS if c != "leaseterm"] + ["leaseterm bigint"]))
     (r,) = recommend.recommend_instances(line_items(spark, rows), offers, START, END).collect()
     assert r.offertermcode is None and r.qty_by_instances == 0 and r.qty_by_usage == 0
+
+
+def test_capacity_units_are_not_capped_and_zero_usage_runs(spark):
+    rows = [
+        {"line_item_resource_id": "table/t", "line_item_usage_start_date": hour(2), "line_item_usage_amount": 150.0,
+         "product_service_code": "AmazonDynamoDB", "product_usage_type": "ReadCapacityUnit-Hrs"},
+        {"line_item_resource_id": "i-1", "line_item_usage_start_date": hour(2), "line_item_usage_amount": 0.0},
+    ]
+    out = {r.service_code: r for r in _fleet(spark, rows).collect()}
+    assert float(out["AmazonDynamoDB"].usage) == 150.0
+    assert out["AmazonEC2"].instances == 1 and float(out["AmazonEC2"].usage) == 0.0
+
+
+def test_rows_without_amount_set_configuration_but_not_usage(spark):
+    rows = [
+        {"line_item_resource_id": "i-1", "line_item_usage_start_date": hour(1), "product_sku": "A"},
+        {"line_item_resource_id": "i-1", "line_item_usage_start_date": hour(5), "product_sku": "B",
+         "line_item_usage_amount": None},
+    ]
+    out = _fleet(spark, rows).collect()
+    assert [(r.sku, r.hour, r.instances) for r in out] == [("B", hour(1), 1)]

@@ -53,3 +53,8 @@ def test_line_items_never_reach_a_sort_aggregate(spark, small_dir, name):
     for line in plan.splitlines():
         if "SortAggregate" in line:
             assert "line_item_" not in line and "bill_payer_account_id" not in line, line
+
+
+def test_usage_window_reaches_the_columnar_report_scan(spark, small_dir):
+    plan = _plan(jobs.inter_region_transfer_cost(spark, small_dir))
+    assert "GreaterThanOrEqual(line_item_usage_start_date" in plan
