@@ -47,6 +47,30 @@ def demand_duration_curve(demand: DataFrame, keys, level: str) -> DataFrame:
     return counts.select(*keys, "level", F.sum("hours").over(down).alias("hours_at_least"))
 
 
+def demand_duration_curves(demand: DataFrame, keys, levels: dict) -> DataFrame:
+    """Several duration curves from one pass over `demand`, tagged by column `m`.
+
+    `levels` maps a tag to a demand column; each hourly row yields one level
+    per tag, so the grouped count and the running-sum window run once for all
+    curves.
+    """
+    keys = list(keys)
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(m).alias("m"), whole_units(c).alias("level")) for m, c in levels.items()])
+    )
+    counts = (
+        demand.select(*keys, pairs.alias("p"))
+        .select(*keys, "p.m", "p.level")
+        .where(F.col("level") > 0)
+        .groupBy(*keys, "m", "level")
+        .agg(F.count(F.lit(1)).alias("hours"))
+    )
+    down = Window.partitionBy(*keys, "m").orderBy(F.col("level").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return counts.select(*keys, "m", "level", F.sum("hours").over(down).alias("hours_at_least"))
+
+
 def quantity(level: Column, hours_at_least: Column, b: Column, hours: int, rule: str) -> Column:
     """Aggregate expression: the quantity for one (group, offer) over its curve rows."""
     if rule == BREAKEVEN:

@@ -45,10 +45,8 @@ def window_hour_count(start: str, end: str) -> int:
 
 
 def _both_curves(fleet: DataFrame, keys) -> DataFrame:
-    """Instance-count and whole-usage curves, tagged 0 and 1, in one frame."""
-    by_count = sizing.demand_duration_curve(fleet, keys, "instances").withColumn("m", F.lit(0))
-    by_usage = sizing.demand_duration_curve(fleet, keys, "usage").withColumn("m", F.lit(1))
-    return by_count.unionByName(by_usage)
+    """Instance-count and whole-usage curves, tagged 0 and 1, from one pass."""
+    return sizing.demand_duration_curves(fleet, keys, {0: "instances", 1: "usage"})
 
 
 def _priced_groups(fleet: DataFrame, groups: DataFrame, offers: DataFrame, keys) -> DataFrame:
