@@ -137,3 +137,27 @@ def test_failed_incremental_run_leaves_the_ledger_unchanged(spark, small_dir, tm
     assert read_ledger(spark, ledger).count() == before
     reloaded = ingest_changed_files(spark, notices, good, target, ledger, 2)
     assert reloaded.count() > 0
+
+
+def test_both_layouts_normalize_to_equal_rows(spark, small_dir):
+    from costlens.sources import tables
+
+    raw = tables.read_table(spark, small_dir, tables.CUR_PARQUET).limit(300)
+    # The same charges as the text layout: every value as text, names without
+    # underscores inside the field, timestamps in ISO form with a zone letter.
+    text_cols = []
+    for f in raw.schema.fields:
+        family, _, field = f.name.partition("_")
+        if f.name.startswith("line_item_"):
+            family, field = "lineitem", f.name[len("line_item_"):]
+        name = f"{family}_{field.replace('_', '')}" if field else f.name
+        if f.name in ("delivery_id", "source_key"):
+            name = f.name
+        value = F.col(f.name)
+        if f.dataType.simpleString().startswith("timestamp"):
+            value = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        text_cols.append(value.cast("string").alias(name))
+    text = raw.select(*text_cols)
+    a = normalize_report(raw).drop("product_description")
+    b = normalize_report(text).drop("product_description")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -114,3 +114,19 @@ def test_purchase_plan_is_no_dearer_than_any_single_offer(spark):
     )
     assert plan_cost <= best_single + 1e-9
     assert sum(r.units for r in plan) == 3
+
+
+def test_sensitivity_never_rises_with_breakeven(spark, small_dir):
+    rows = jobs.breakeven_sensitivity(spark, small_dir).collect()
+    peaks = {}
+    for r in jobs.fleet_hourly_demand(spark, small_dir).collect():
+        key = (r.payer_account_id, r.location, r.sku, r.usage_type, r.operation, r.tenancy, r.service_code)
+        peaks[key] = max(peaks.get(key, 0), r.instances)
+    by_group = {}
+    for r in rows:
+        key = (r.payer_account_id, r.location, r.sku, r.usage_type, r.operation, r.tenancy, r.service_code)
+        by_group.setdefault(key, []).append((r.breakeven, r.quantity))
+    assert by_group
+    for key, series in by_group.items():
+        qs = [q for _, q in sorted(series)]
+        assert len(qs) == 20 and all(x >= y for x, y in zip(qs, qs[1:])) and qs[0] <= peaks[key]
