@@ -1,6 +1,5 @@
 """Ingest: layouts, deliveries, month replacement and catalog registration."""
 
-import os
 from datetime import date, datetime
 
 import pytest

@@ -6,11 +6,10 @@ Rows built here are made up for the tests.
 import math
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from builders import hour, line_items
-from costlens.operators import deliveries, forecast, normalize, pricing, reports
+from costlens.operators import deliveries, forecast, normalize
 from costlens.plans import jobs, recommend
 from costlens.sources import tables
 

@@ -1,8 +1,5 @@
 """Reservation sizing: hand-computed cases and a brute-force property."""
 
-from datetime import datetime, timedelta
-
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -3,8 +3,6 @@
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from costlens.streaming import reports as report_streams
 
 SCHEMA = (
