@@ -39,70 +39,101 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_by_service(spark, data_dir):
+    """Spend per payer and product code over the report window, dearest first, labelled by the
+    greatest service name.
+    """
     return reports.cost_by_service(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def external_transfer_cost(spark, data_dir):
+    """Internet egress cost and line count per payer, billing month, service and source location,
+    dearest first.
+    """
     return reports.external_transfer_cost(_items(spark, data_dir))
 
 
 def inter_region_transfer_cost(spark, data_dir):
+    """Directional transfer cost between two known, different regions per payer and service,
+    dearest first.
+    """
     return reports.inter_region_transfer_cost(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def vcpu_by_region(spark, data_dir):
+    """vCPU footprint per payer, month, service and region: distinct resources at their greatest
+    vCPU.
+    """
     return reports.vcpu_by_region(_items(spark, data_dir))
 
 
 def vcpu_hours_by_region(spark, data_dir):
+    """Time-weighted vCPU hours of hourly usage rows per payer, month, service and region."""
     return reports.vcpu_hours_by_region(_items(spark, data_dir))
 
 
 def cost_by_account_month(spark, data_dir):
+    """Spend and line count per payer, billing month, usage account and product code."""
     return reports.cost_by_account_month(_items(spark, data_dir))
 
 
 def cost_by_region_service(spark, data_dir):
+    """Spend per payer, billing month, region ('global' for none) and product code."""
     return reports.cost_by_region_service(_items(spark, data_dir))
 
 
 def daily_cost_by_service(spark, data_dir):
+    """Spend per payer, usage date and product code: the daily trend."""
     return reports.daily_cost_by_service(_items(spark, data_dir))
 
 
 def monthly_cost_change(spark, data_dir):
+    """Spend per payer, product code and month with the previous calendar month's spend and the
+    change.
+    """
     return reports.monthly_cost_change(_items(spark, data_dir))
 
 
 def top_resources_by_cost(spark, data_dir):
+    """The ten dearest resources per payer and billing month, ranked."""
     return reports.top_resources_by_cost(_items(spark, data_dir))
 
 
 def top_transfer_routes(spark, data_dir):
+    """The five dearest inter-region routes per payer over all services, ranked."""
     return reports.top_transfer_routes(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def cost_by_line_item_type(spark, data_dir):
+    """Spend and line count per payer, billing month and charge type (usage, tax, credit, ...)."""
     return reports.cost_by_line_item_type(_items(spark, data_dir))
 
 
 def late_charges(spark, data_dir):
+    """Charges billed in a later month than their usage, per payer, billing month and usage
+    month.
+    """
     return reports.late_charges(_items(spark, data_dir))
 
 
 def resource_lifetimes(spark, data_dir):
+    """First start, last end, active hours, spend and line count of every billed resource."""
     return reports.resource_lifetimes(_items(spark, data_dir))
 
 
 def approx_distinct_resources(spark, data_dir):
+    """Estimated distinct resources per payer, billing month and product code (HyperLogLog)."""
     return reports.approx_distinct_resources(_items(spark, data_dir))
 
 
 def reservation_coverage(spark, data_dir):
+    """Reserved versus on-demand usage of reservable services per payer, month, service and
+    region.
+    """
     return reports.reservation_coverage(_items(spark, data_dir))
 
 
 def region_from_usage_type(spark, data_dir):
+    """The region code prefix of each usage type and the region it names."""
     return reports.region_from_usage_type(_items(spark, data_dir))
 
 
@@ -110,6 +141,7 @@ def region_from_usage_type(spark, data_dir):
 
 
 def reservable_usage(spark, data_dir):
+    """On-demand line items that a reservation or reserved capacity can cover."""
     return demand.reservable_usage_rows(_items(spark, data_dir))
 
 
@@ -118,37 +150,49 @@ def _eligible(spark, data_dir):
 
 
 def latest_resource_configuration(spark, data_dir):
+    """Each resource's latest eligible configuration, under which its whole history is sized."""
     return demand.latest_resource_configuration(_eligible(spark, data_dir))
 
 
 def resource_hourly_usage(spark, data_dir):
+    """Eligible usage per resource and clock hour, split and sub-hour lines summed."""
     hourly = demand.resource_hourly_usage(_eligible(spark, data_dir))
     return hourly.withColumn("usage", F.col("usage").cast("double"))
 
 
 def fleet_hourly_demand(spark, data_dir):
+    """Running resources and capped usage per purchase group and hour: the series sizing reads."""
     _, fleet = demand.demand(_items(spark, data_dir), WINDOW_START, WINDOW_END)
     return fleet.withColumn("usage", F.col("usage").cast("double"))
 
 
 def demand_duration_curve(spark, data_dir):
+    """Per purchase group and observed instance level, the hours with at least that many
+    instances.
+    """
     _, fleet = demand.demand(_items(spark, data_dir), WINDOW_START, WINDOW_END)
     return sizing.demand_duration_curve(fleet, demand.GROUP_KEYS, "instances")
 
 
 def capacity_hourly_demand(spark, data_dir):
+    """Capacity units per usage account, region and usage type for every hour of the window."""
     return demand.capacity_hourly_demand(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def resized_resources(spark, data_dir):
+    """Resources whose eligible usage changed SKU, with first and last SKU."""
     return demand.resized_resources(_eligible(spark, data_dir))
 
 
 def normalized_unit_demand(spark, data_dir):
+    """Hourly size-normalized compute units per instance family, region and platform."""
     return demand.normalized_unit_demand(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def approx_demand_percentiles(spark, data_dir):
+    """Median, 90th and 99th percentile of hourly instance demand per purchase group, idle hours
+    as 0.
+    """
     return recommend.approx_demand_percentiles(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
@@ -156,12 +200,16 @@ def approx_demand_percentiles(spark, data_dir):
 
 
 def recommend_instances(spark, data_dir):
+    """Regional reservations to buy per purchase group and offer, sized at each offer's break-
+    even point.
+    """
     return recommend.recommend_instances(
         _items(spark, data_dir), _offers(spark, data_dir), WINDOW_START, WINDOW_END
     )
 
 
 def recommend_instances_zonal(spark, data_dir):
+    """The instance recommendation with groups located by availability zone."""
     return recommend.recommend_instances(
         _items(spark, data_dir),
         _offers(spark, data_dir),
@@ -172,6 +220,9 @@ def recommend_instances_zonal(spark, data_dir):
 
 
 def recommend_instances_peak_rule(spark, data_dir):
+    """The instance recommendation under the peak rule: buy the peak whenever break-even is at
+    most one.
+    """
     return recommend.recommend_instances(
         _items(spark, data_dir),
         _offers(spark, data_dir),
@@ -182,28 +233,35 @@ def recommend_instances_peak_rule(spark, data_dir):
 
 
 def breakeven_sensitivity(spark, data_dir):
+    """Quantities each purchase group would buy at break-even fractions 0.05 to 1.00."""
     return recommend.breakeven_sensitivity(_items(spark, data_dir), WINDOW_START, WINDOW_END)
 
 
 def recommendation_savings(spark, data_dir):
+    """Hours covered and savings over the window had each recommended quantity been bought."""
     return recommend.recommendation_savings(
         _items(spark, data_dir), _offers(spark, data_dir), WINDOW_START, WINDOW_END
     )
 
 
 def unpriced_usage_skus(spark, data_dir):
+    """Reservable instance usage whose SKU has no reservation offer."""
     return recommend.unpriced_usage_skus(
         _items(spark, data_dir), _offers(spark, data_dir), WINDOW_START, WINDOW_END
     )
 
 
 def purchase_plan_across_offers(spark, data_dir):
+    """The cheapest mix of offers and on-demand capacity per purchase group."""
     return recommend.purchase_plan_across_offers(
         _items(spark, data_dir), _offers(spark, data_dir), WINDOW_START, WINDOW_END
     )
 
 
 def recommend_capacity_blocks(spark, data_dir, block_size: int = 100):
+    """Blocks of reserved capacity units to buy per account, region, usage type and capacity
+    offer.
+    """
     offers = pricing.build_capacity_offers(_prices(spark, data_dir))
     return recommend.recommend_capacity(
         _items(spark, data_dir), offers, WINDOW_START, WINDOW_END, block_size=block_size
@@ -211,6 +269,7 @@ def recommend_capacity_blocks(spark, data_dir, block_size: int = 100):
 
 
 def recommend_capacity_peak_rule(spark, data_dir, block_size: int = 100):
+    """The capacity recommendation under the peak rule."""
     offers = pricing.build_capacity_offers(_prices(spark, data_dir))
     return recommend.recommend_capacity(
         _items(spark, data_dir),
@@ -232,30 +291,39 @@ def build_capacity_offers(spark, data_dir, table: str = "capacity_offers"):
 
 
 def capacity_on_demand_rates(spark, data_dir):
+    """The billable on-demand unit rate of each capacity SKU."""
     return pricing.capacity_on_demand_rates(_prices(spark, data_dir))
 
 
 def best_one_year_offers(spark, data_dir):
+    """One-year standard Linux shared-tenancy compute offers with enough vCPU and memory,
+    cheapest first.
+    """
     return pricing.best_offers(_offers(spark, data_dir))
 
 
 def compare_instance_type_offers(spark, data_dir):
+    """One instance type's one-year offers across regions and purchase options, cheapest first."""
     return pricing.compare_offers(_offers(spark, data_dir))
 
 
 def validate_instance_offers(spark, data_dir):
+    """Each published offer's derived money columns recomputed and checked."""
     return pricing.validate_offers(_offers(spark, data_dir))
 
 
 def cheapest_region_per_instance_type(spark, data_dir):
+    """Per instance configuration and term, the region where the reservation costs least."""
     return pricing.cheapest_region(_offers(spark, data_dir))
 
 
 def best_offer_per_sku(spark, data_dir):
+    """Per SKU, the offer with the greatest percent savings."""
     return pricing.best_offer_per_sku(_offers(spark, data_dir))
 
 
 def offer_savings_distribution(spark, data_dir):
+    """Approximate quartiles of percent savings per service, lease and purchase option."""
     return pricing.offer_savings_distribution(_offers(spark, data_dir))
 
 
@@ -263,6 +331,7 @@ def offer_savings_distribution(spark, data_dir):
 
 
 def latest_delivery_rows(spark, data_dir):
+    """Raw columnar report rows of each payer and month's newest delivery."""
     raw = tables.read_table(spark, data_dir, tables.CUR_PARQUET)
     newest = deliveries.latest_delivery(
         raw, ["bill_payer_account_id", "bill_billing_period_start_date"]
@@ -278,14 +347,21 @@ def latest_delivery_rows(spark, data_dir):
 
 
 def delivery_diff(spark, data_dir):
+    """Charges each delivery added, removed or re-priced against the month's previous delivery."""
     return deliveries.delivery_diff(tables.read_table(spark, data_dir, tables.CUR_PARQUET))
 
 
 def delivery_inventory(spark, data_dir):
+    """Every report delivery with its files, versions, bytes and arrival span; the month's newest
+    flagged.
+    """
     return deliveries.delivery_inventory(tables.read_table(spark, data_dir, tables.REPORT_FILES))
 
 
 def report_cast_failures(spark, data_dir):
+    """Per raw report table and canonical column, non-blank values and those the parse rules
+    reject.
+    """
     parts = [
         normalize.cast_failure_counts(tables.read_table(spark, data_dir, name), name)
         for name in tables.RAW_REPORTS
@@ -294,6 +370,7 @@ def report_cast_failures(spark, data_dir):
 
 
 def report_column_drift(spark, data_dir):
+    """Per raw report table, canonical columns it lacks and its columns that map to nothing."""
     return normalize.column_drift(
         {name: tables.read_table(spark, data_dir, name) for name in tables.RAW_REPORTS}
     )
@@ -319,8 +396,11 @@ def register_line_item_tables(spark, data_dir, table: str = "line_items"):
 
 
 def forecast_monthly_cost(spark, data_dir):
+    """Next month's spend per payer and product code from the monthly trend."""
     return forecast.forecast_monthly_cost(_items(spark, data_dir))
 
 
 def daily_cost_anomalies(spark, data_dir):
+    """Daily spend per payer and product code with its trailing normal range and an anomaly flag.
+    """
     return forecast.daily_cost_anomalies(_items(spark, data_dir))
