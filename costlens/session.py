@@ -18,22 +18,30 @@ BROADCAST_ROW_LIMIT = 2_000_000
 INLINE_ROW_LIMIT = 10_000
 
 
+# Private work folders of local sessions that name no checkpoint folder, by
+# application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    A local session without one gets a fresh folder of its own; a cluster
-    session must name a shared folder, since executors cannot see a local one.
+    A local session without one gets a fresh folder of its own (also used for
+    `DataFrame.checkpoint()`); a cluster session must name a shared folder,
+    since executors cannot see a local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="costlens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="costlens-checkpoints-")
+        if sc._jsc.sc().getCheckpointDir().isEmpty():
+            sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
