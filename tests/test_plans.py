@@ -58,3 +58,15 @@ def test_line_items_never_reach_a_sort_aggregate(spark, small_dir, name):
 def test_usage_window_reaches_the_columnar_report_scan(spark, small_dir):
     plan = _plan(jobs.inter_region_transfer_cost(spark, small_dir))
     assert "GreaterThanOrEqual(line_item_usage_start_date" in plan
+
+
+@pytest.mark.parametrize("name", ["cost_by_account_month", "vcpu_by_region", "resource_lifetimes",
+                                  "daily_cost_by_service", "late_charges", "cost_by_line_item_type"])
+def test_reports_combine_before_every_shuffle(spark, small_dir, name):
+    # A hot key (one bucket holding a large share of the rows) is collapsed by
+    # a partial aggregate in each task before any row is shuffled.
+    lines = [l.strip() for l in _plan(getattr(jobs, name)(spark, small_dir)).splitlines()]
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            child = lines[i + 1]
+            assert ("HashAggregate" in child and "partial_" in child) or "WindowGroupLimit" in child, child
