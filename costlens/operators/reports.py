@@ -340,6 +340,7 @@ def reservation_coverage(items: DataFrame) -> DataFrame:
         F.col("product_region").alias("region"),
     ).agg(covered.alias("covered"), on_demand.alias("on_demand"))
     total = F.col("covered") + F.col("on_demand")
+    ratio = F.col("covered").cast("double") / total.cast("double")
     return agg.select(
         "payer_account_id",
         "billing_period",
@@ -347,7 +348,7 @@ def reservation_coverage(items: DataFrame) -> DataFrame:
         "region",
         F.col("covered").cast("double").alias("covered"),
         F.col("on_demand").cast("double").alias("on_demand"),
-        F.when(total != 0, F.col("covered") / total).cast("double").alias("coverage"),
+        F.when(total != 0, ratio).alias("coverage"),
     )
 
 

@@ -364,6 +364,6 @@ def recommend_capacity(
         *[(F.col(f"o_{m}") * scale).alias(n) for m, n in CAPACITY_MONEY],
         F.col("total").cast("double").alias("total_usage"),
         F.floor(F.col("q") / scale).cast("bigint").alias("blocks"),
-        (F.col("total") / F.lit(hours)).cast("double").alias("average_usage"),
+        (F.col("total").cast("double") / F.lit(float(hours))).alias("average_usage"),
         "resource_ids",
     )

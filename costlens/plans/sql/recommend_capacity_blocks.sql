@@ -37,5 +37,5 @@ SELECT usage_account_id, region, usage_type, sku, o_offertermcode AS offertermco
        o_adjustedpriceperunit * 100 AS recurring_rate, o_reservedinstancecost * 100 AS reserved_cost,
        o_ondemandcostforterm * 100 AS on_demand_cost, o_costsavings * 100 AS savings,
        CAST(total AS DOUBLE) AS total_usage, CAST(floor(q / 100) AS BIGINT) AS blocks,
-       CAST(total / 2904 AS DOUBLE) AS average_usage, resource_ids
+       CAST(total AS DOUBLE) / 2904.0 AS average_usage, resource_ids
 FROM sized

@@ -14,5 +14,6 @@ WITH agg AS (
 )
 SELECT payer_account_id, billing_period, service_code, region,
        CAST(covered AS DOUBLE) AS covered, CAST(on_demand AS DOUBLE) AS on_demand,
-       CAST(CASE WHEN covered + on_demand <> 0 THEN covered / (covered + on_demand) END AS DOUBLE) AS coverage
+       CASE WHEN covered + on_demand <> 0
+            THEN CAST(covered AS DOUBLE) / CAST(covered + on_demand AS DOUBLE) END AS coverage
 FROM agg
