@@ -170,8 +170,11 @@ def template_nodes(pages: DataFrame) -> DataFrame:
         .groupBy("host", "node", "article", "text")
         .agg(F.count("*").alias("n"))
     )
-    merged = texts.groupBy("host", "node", "article").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeated")
+    merged = materialize(
+        texts.groupBy("host", "node", "article").agg(
+            F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeated")
+        ),
+        "style-trees",
     )
     sites = merged.where("node = 0").select(F.col("host").alias("site"), F.col("pages").alias("site_pages"))
     importance = 1 - F.col("repeated") / (F.col("pages") * F.ln("pages"))
