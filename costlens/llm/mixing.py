@@ -16,8 +16,8 @@ from costlens.session import materialize
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-# A hash has two halves of this many bits: the bucket, and the place inside it.
-HALF = 16
+# Bits of a hash, and how many of them tell the place inside a bucket: 4096 buckets.
+HASH_BITS, INSIDE_BITS = 32, 20
 # Documents are mixed in classes by their words, longest first. What one class
 # spends too much or too little, because whole documents are taken, the next
 # class makes up for; so sources come near their targets by a short document.
@@ -97,8 +97,8 @@ def _spend(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     that earlier classes left over, or less than 0) and thresholds.
     """
     share = F.col("share") * F.col("total") + F.col("carried")
-    coarse = _edge(rows, F.shiftright("hash", HALF), budgets, share)
-    inside = rows.join(coarse.select("turn", "bucket"), "turn").where(F.shiftright("hash", HALF) == F.col("bucket"))
+    coarse = _edge(rows, F.shiftright("hash", INSIDE_BITS), budgets, share)
+    inside = rows.join(coarse.select("turn", "bucket"), "turn").where(F.shiftright("hash", INSIDE_BITS) == F.col("bucket"))
     fine = _edge(
         inside.select("turn", "hash", "size"), F.col("hash"), coarse.select("turn", F.col("left").alias("budget")), F.col("budget")
     )
@@ -140,7 +140,7 @@ def mix_sources(
             F.col(key).alias("key"),
             F.col(source).alias("source"),
             word_count(text).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(key), 64 - 2 * HALF).alias("hash"),
+            F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS).alias("hash"),
         ),
         "sizes",
     )
