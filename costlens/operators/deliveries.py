@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.billing import exact
 from costlens.operators.joins import join_keys
-from costlens.session import INLINE_ROW_LIMIT, bounded_broadcast, literal_frame
+from costlens.session import materialize
 
 
 def _newest(df: DataFrame, keys, version: str) -> DataFrame:
@@ -30,58 +30,15 @@ def _newest(df: DataFrame, keys, version: str) -> DataFrame:
 def latest_delivery(df: DataFrame, keys, version: str = "delivery_id") -> DataFrame:
     """Rows of the greatest `version` within each group of `keys`.
 
-    The newest version per group is a small aggregate (one row per payer and
-    month); after a size check it is broadcast, so the filter runs in the
-    scan stage and the rows themselves are never shuffled.
+    The newest version per group (one row per payer and month) is written once;
+    knowing its size, Spark broadcasts it if it is small, so that the rows
+    themselves are not shuffled.
     """
     keys = list(keys)
-    newest = _newest(df, keys, version)
-    newest = bounded_broadcast(newest)
+    newest = materialize(_newest(df, keys, version), "newest-deliveries")
     return join_keys(df, newest, [*keys, version], "left_semi")
 
 
-def newest_versions(frames: dict, keys, version: str = "delivery_id"):
-    """Each frame's newest `version` per group of `keys`, gathered in one small job.
-
-    Returns {name: [rows]} when all of them fit in INLINE_ROW_LIMIT rows, else
-    None. Each row is (*keys, version).
-    """
-    keys = list(keys)
-    names = list(frames)
-    tagged = None
-    for i, name in enumerate(names):
-        newest = _newest(frames[name], keys, version).withColumn("__frame", F.lit(i))
-        tagged = newest if tagged is None else tagged.unionByName(newest)
-    rows = tagged.limit(INLINE_ROW_LIMIT + 1).collect()
-    if len(rows) > INLINE_ROW_LIMIT:
-        return None
-    return {name: [tuple(r)[:-1] for r in rows if r["__frame"] == i] for i, name in enumerate(names)}
-
-
-def keep_newest(frames: dict, rows_by_name, keys, version: str = "delivery_id") -> dict:
-    """Filter each frame to its newest versions.
-
-    With `rows_by_name` (from `newest_versions`) the lookups are literal
-    broadcast relations, so each frame is filtered in its scan stage and its
-    rows are never shuffled. Without it, each frame uses `latest_delivery`
-    (size-checked broadcast of the aggregate, else a shuffled semi join).
-    """
-    keys = list(keys)
-    if rows_by_name is None:
-        return {name: latest_delivery(df, keys, version) for name, df in frames.items()}
-    out = {}
-    for name, df in frames.items():
-        schema = df.select(*keys, version).schema
-        lookup = F.broadcast(literal_frame(df.sparkSession, rows_by_name[name], schema))
-        out[name] = join_keys(df, lookup, [*keys, version], "left_semi")
-    return out
-
-
-def latest_deliveries(frames: dict, keys, version: str = "delivery_id") -> dict:
-    """`latest_delivery` for several frames at once, with one size-checked job."""
-    return keep_newest(frames, newest_versions(frames, keys, version), keys, version)
-
-
 def delivery_diff(
     raw: DataFrame,
     payer: str = "bill_payer_account_id",
@@ -174,8 +131,3 @@ def delivery_inventory(notices: DataFrame) -> DataFrame:
         "last_noticed",
         (F.col("delivery_id") == F.max("delivery_id").over(newest)).alias("is_latest"),
     )
-
-
-def dedupe_notices(notices: DataFrame) -> DataFrame:
-    """One row per notice id; repeated notices are identical copies."""
-    return notices.dropDuplicates(["notice_id"])

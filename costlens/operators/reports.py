@@ -177,7 +177,9 @@ def vcpu_hours_by_region(items: DataFrame) -> DataFrame:
         F.col("line_item_product_code").alias("service"),
         F.col("product_region").alias("region"),
     ).agg(
-        F.sum(exact("line_item_usage_amount") * F.col("product_vcpu"))
+        F.sum(  # ten places of the amount survive the product
+            F.col("line_item_usage_amount").cast("decimal(28,10)") * F.col("product_vcpu").cast("decimal(9,0)")
+        )
         .cast("double")
         .alias("vcpu_hours")
     )

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators.deliveries import keep_newest, latest_delivery, newest_versions
+from costlens.operators.deliveries import latest_delivery
+from costlens.operators.joins import join_keys
 from costlens.operators.normalize import normalize_report
-from costlens.session import bounded_broadcast, materialize
+from costlens.session import materialize
 from costlens.sources import tables
 from costlens.sources.sinks import replace_billing_periods
 
@@ -22,15 +23,19 @@ DELIVERY_COLUMN = "delivery_id"
 MONTH_KEYS = ("bill_payer_account_id", "billing_period")
 
 
-def report_line_items(raw: DataFrame, version: str = DELIVERY_COLUMN) -> DataFrame:
+def report_line_items(
+    raw: DataFrame, version: str = DELIVERY_COLUMN, months: DataFrame | None = None
+) -> DataFrame:
     """Canonical line items of a raw report, newest delivery of each month only.
 
-    A raw report without a delivery column is taken to hold one delivery.
+    With `months` (payer and billing period), only these are looked at. A raw
+    report without a delivery column is taken to hold one delivery.
     """
-    if version not in raw.columns:
-        return normalize_report(raw)
-    items = normalize_report(raw, keep=(version,))
-    return latest_delivery(items, MONTH_KEYS, version).drop(version)
+    keep = (version,) if version in raw.columns else ()
+    items = normalize_report(raw, keep=keep)
+    if months is not None:
+        items = join_keys(items, months, MONTH_KEYS, "left_semi")
+    return latest_delivery(items, MONTH_KEYS, version).drop(version) if keep else items
 
 
 def ingest_parquet_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,58 +48,12 @@ def ingest_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_line_items(tables.read_table(spark, data_dir, tables.CUR_CSV))
 
 
-# Newest deliveries per (payer, month) of raw report folders, keyed by the
-# folders' file listings (path, size, modification time): any new or rewritten
-# file changes the key. The values are small (one row per payer and month).
-_NEWEST_BY_LISTING: dict = {}
-
-# Folders with more files than this are not listed file by file for the memo;
-# their newest deliveries are recomputed (one small job) on every read.
-MEMO_FILE_LIMIT = 1000
-
-
-def file_listing(spark: SparkSession, path: str) -> tuple:
-    """(path, length, modification time) of every file under `path`, sorted."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items of every raw report layout in the data folder.
 
-    Both layouts' newest deliveries are found in one small job (see
-    `newest_versions`), remembered for as long as the raw files are unchanged,
-    and applied as broadcast filters in the scans.
+    A month that both layouts deliver keeps the rows of both.
     """
-    raws = {name: tables.read_table(spark, data_dir, name) for name in tables.RAW_REPORTS}
-    items = {
-        name: normalize_report(raw, keep=(DELIVERY_COLUMN,)) for name, raw in raws.items()
-    }
-    listing = None
-    if all(len(raw.inputFiles()) <= MEMO_FILE_LIMIT for raw in raws.values()):
-        listing = tuple(
-            file_listing(spark, tables.table_path(data_dir, name)) for name in tables.RAW_REPORTS
-        )
-    rows = _NEWEST_BY_LISTING.get(listing) if listing is not None else None
-    if rows is None:
-        rows = newest_versions(items, MONTH_KEYS, DELIVERY_COLUMN)
-        if rows is not None and listing is not None:
-            if len(_NEWEST_BY_LISTING) >= 16:
-                _NEWEST_BY_LISTING.pop(next(iter(_NEWEST_BY_LISTING)))
-            _NEWEST_BY_LISTING[listing] = rows
-    newest = keep_newest(items, rows, MONTH_KEYS, DELIVERY_COLUMN)
-    frames = [newest[name].drop(DELIVERY_COLUMN) for name in tables.RAW_REPORTS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return ingest_parquet_report(spark, data_dir).unionByName(ingest_csv_report(spark, data_dir))
 
 
 # Incremental reload driven by report-file notices.
@@ -140,8 +99,9 @@ def ingest_changed_files(
     """Reload only the months that have file versions the ledger has not seen.
 
     `reports` maps a report layout (`parquet`, `csv`) to its raw report. Each
-    affected month is re-read whole from its newest delivery and replaces the
-    month in the line-item table at `target`. The new versions are appended to
+    affected month is re-read whole, from its newest delivery in every layout,
+    and replaces the month in the line-item table at `target`. Without a new
+    version the reports are not read at all. The new versions are appended to
     the ledger only after every month was replaced, so a failed run is redone
     in full by the next one. Returns the reloaded months with their count of
     new versions, already computed (the ledger write does not change it).
@@ -151,24 +111,22 @@ def ingest_changed_files(
     seen = read_ledger(spark, ledger).select("object_key", "etag")
     new = file_versions(notices).join(seen, ["object_key", "etag"], "left_anti")
     new = materialize(new, "new-file-versions")
-    months = new.groupBy("payer_account_id", "billing_period", "report_layout").agg(
-        F.count(F.lit(1)).alias("new_versions")
-    )
-    for layout, raw in reports.items():
-        wanted = bounded_broadcast(
-            months.where(F.col("report_layout") == layout).select(
-                F.col("payer_account_id").alias("bill_payer_account_id"), "billing_period"
-            )
-        )
-        items = report_line_items(raw).join(
-            wanted, ["bill_payer_account_id", "billing_period"], "left_semi"
-        )
-        replace_billing_periods(items, target)
     result = (
-        months.groupBy("payer_account_id", "billing_period")
-        .agg(F.sum("new_versions").cast("bigint").alias("new_versions"))
+        new.groupBy("payer_account_id", "billing_period")
+        .agg(F.count(F.lit(1)).alias("new_versions"))
         .select(F.lit(run).cast("int").alias("run"), "*")
     )
+    if not new.head(1):
+        return result
+    changed = materialize(
+        new.select(F.col("payer_account_id").alias("bill_payer_account_id"), "billing_period").distinct(),
+        "changed-months",
+    )
+    items = None
+    for raw in reports.values():
+        part = report_line_items(raw, months=changed)
+        items = part if items is None else items.unionByName(part)
+    replace_billing_periods(items, target)
     result = materialize(result, "reloaded-months")
     new.select(
         "object_key", "etag", "payer_account_id", "billing_period", "report_layout",

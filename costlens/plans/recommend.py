@@ -17,7 +17,6 @@ from costlens import schemas
 from costlens.operators import demand as dm
 from costlens.operators import sizing
 from costlens.operators.joins import join_keys
-from costlens.session import bounded_broadcast
 
 INSTANCE_OFFER_COLUMNS = (
     "offertermcode",
@@ -54,7 +53,7 @@ def _priced_groups(fleet: DataFrame, groups: DataFrame, offers: DataFrame, keys)
     present = fleet.select(*keys).distinct()
     ids = dm.group_resource_ids(groups)
     ids = join_keys(ids, present, keys, "left_semi")
-    offer_side = bounded_broadcast(offers.select("sku", *INSTANCE_OFFER_COLUMNS))
+    offer_side = offers.select("sku", *INSTANCE_OFFER_COLUMNS)
     return ids.join(offer_side, "sku", "left").select(*keys, *INSTANCE_OFFER_COLUMNS, "resource_ids")
 
 
@@ -172,7 +171,7 @@ def unpriced_usage_skus(
     eligible = dm.eligible_resource_rows(items, start, end, payer)
     groups = dm.purchase_groups(dm.latest_resource_configuration(eligible))
     fleet = dm.fleet_hourly_demand(dm.resource_hourly_usage(eligible), groups)
-    skus = bounded_broadcast(offers.select("sku").distinct())
+    skus = offers.select("sku").distinct()
     unpriced = (
         fleet.where(F.col("service_code") != schemas.CAPACITY_SERVICE)
         .join(skus, "sku", "left_anti")
@@ -240,10 +239,9 @@ def purchase_plan_across_offers(
         "hours_at_least",
         (F.col("level") - F.coalesce(F.lag("level").over(up), F.lit(0))).alias("units"),
     )
-    offer_side = bounded_broadcast(
-        offers.where(F.col("breakevenpercentage").isNotNull()).select(
-            "sku", "offertermcode", "key", "ondemandhourlycost", "breakevenpercentage"
-        )
+    usable = F.col("breakevenpercentage").isNotNull() & F.col("ondemandhourlycost").isNotNull()
+    offer_side = offers.where(usable).select(
+        "sku", "offertermcode", "key", "ondemandhourlycost", "breakevenpercentage"
     )
     rate = F.col("ondemandhourlycost")
     options = segments.join(offer_side, "sku", "left").select(
@@ -335,9 +333,7 @@ def recommend_capacity(
         "breakevenpercentage",
         *[m for m, _ in CAPACITY_MONEY],
     ]
-    offer_side = bounded_broadcast(
-        capacity_offers.select("sku", *[F.col(c).alias(f"o_{c}") for c in offer_cols])
-    )
+    offer_side = capacity_offers.select("sku", *[F.col(c).alias(f"o_{c}") for c in offer_cols])
     priced = info.join(offer_side, "sku", "left")
     curve = sizing.demand_duration_curve(units, keys, "units")
     joined = join_keys(priced, curve, keys, "left")

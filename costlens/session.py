@@ -1,22 +1,12 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and intermediate tables."""
 
 from __future__ import annotations
 
-import datetime
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup sides below this many rows are shipped to every task instead of
-# shuffling the large side. Above it, Spark plans a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-# Lookups up to this many rows are inlined into the plan as literal rows.
-INLINE_ROW_LIMIT = 10_000
-
 
 # Private work folders of local sessions that name no checkpoint folder, by
 # application id.
@@ -49,48 +39,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it is small.
-
-    Counting runs a cheap job over the (usually aggregated) side; when it holds
-    more than `max_rows` rows the frame is returned unchanged and Spark plans a
-    shuffled join with adaptive skew handling instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    if isinstance(value, datetime.datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(value, datetime.date):
-        return f"DATE '{value.isoformat()}'"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small DataFrame whose rows are literals inside the plan (no Python RDD).
-
-    Built as one SQL VALUES list, so it costs a single planning call.
-    """
-    if not rows:
-        return spark.createDataFrame([], schema)
-    names = [f"`{f.name}`" for f in schema.fields]
-    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
-    casts = ", ".join(
-        f"CAST({n} AS {f.dataType.simpleString()}) AS {n}" for n, f in zip(names, schema.fields)
-    )
-    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 

@@ -5,36 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.streaming.changelog import (
-    ARRIVAL_WINDOW,
-    arrival_window,
-    changelog_writer,
-    current_rows,
-    run_to_end,
-)
+from costlens.streaming.changelog import log_aggregates, read_log, run_to_end
 
 
-def dedupe_notices_stream(
-    notices: DataFrame, sink: str, checkpoint: str, delay: str = "7 days"
-) -> None:
-    """Write each notice once to the Parquet folder `sink`.
+def dedupe_notices_stream(notices: DataFrame, sink: str, checkpoint: str) -> None:
+    """Write each notice once to the Parquet folder `sink`, however late it arrives.
 
-    A repeated notice is an identical copy, so it repeats its `noticed_at`.
-    Keying the dedupe on (notice_id, noticed_at) under a watermark keeps the
-    state to the last `delay` of notices, and a copy that arrives after its
-    key has expired is older than the watermark and is dropped as late, so it
-    can never be written twice. The file sink and the checkpoint make a
-    restarted run continue without repeating output.
+    The state is one id for each notice ever seen; sessions with many notices
+    should keep it in the RocksDB state store. The file sink and the checkpoint
+    make a restarted run continue without repeating output.
     """
-    # Watermarks need a zoned timestamp; the session zone only shifts it.
-    timed = notices.withColumn("__event_time", F.col("noticed_at").cast("timestamp"))
-    deduped = (
-        timed.withWatermark("__event_time", delay)
-        .dropDuplicates(["notice_id", "__event_time"])
-        .drop("__event_time")
-    )
     query = (
-        deduped.writeStream.format("parquet")
+        notices.dropDuplicates(["notice_id"])
+        .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -44,61 +27,45 @@ def dedupe_notices_stream(
     run_to_end(query)
 
 
-STATUS_KEYS = ("payer_account_id", "billing_period", "delivery_id")
+DELIVERY = ("payer_account_id", "billing_period", "delivery_id")
 
 
-def delivery_status_stream(notices: DataFrame, log: str, checkpoint: str) -> None:
-    """Maintain per-delivery file counts as notices stream in.
+def _files(notices: DataFrame) -> DataFrame:
+    """One row for each file of a delivery; repeated and rewritten files add none."""
+    return notices.groupBy(*DELIVERY, "file_kind", "object_key").agg(F.max("noticed_at").alias("noticed_at"))
 
-    The aggregation's state is one row per delivery and arrival window holding
-    its data object keys; repeated or late notices only re-add what is already
-    there, and windows leave the state once logged.
-    """
-    timed, window = arrival_window(notices.where(F.col("payer_account_id").isNotNull()))
-    per_delivery = (
-        timed.groupBy(*STATUS_KEYS, window)
-        .agg(
-            F.collect_set(F.when(F.col("file_kind") == "data", F.col("object_key"))).alias(
-                "data_keys"
-            ),
-            F.max(F.col("file_kind") == "data").alias("has_data"),
-            F.max(F.col("file_kind") == "manifest").alias("has_manifest"),
-            F.max("noticed_at").alias("last_noticed"),
-        )
-    )
-    query = (
-        per_delivery.writeStream.foreachBatch(changelog_writer(log))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+
+def delivery_status_stream(notices: DataFrame, log: str, checkpoint: str) -> None:
+    """Log the files of each delivery as their notices stream in."""
+    log_aggregates(notices.where(F.col("payer_account_id").isNotNull()), _files, log, checkpoint)
 
 
 def delivery_status(spark: SparkSession, log: str) -> DataFrame:
-    """Per (payer, month) with data: its newest delivery and how complete it is."""
-    windows = current_rows(spark, log, [*STATUS_KEYS, ARRIVAL_WINDOW])
+    """Per (payer, month) with data: its newest delivery and how complete it is.
+
+    The newest delivery counts as soon as any of its files is noticed, also if
+    only its manifest is there yet.
+    """
     deliveries = (
-        windows.groupBy(*STATUS_KEYS)
+        _files(read_log(spark, log))
+        .groupBy(*DELIVERY)
         .agg(
-            F.array_distinct(F.flatten(F.collect_list("data_keys"))).alias("data_keys"),
-            F.max("has_data").alias("has_data"),
-            F.max("has_manifest").alias("has_manifest"),
-            F.max("last_noticed").alias("last_noticed"),
+            F.count_if(F.col("file_kind") == "data").alias("data_files"),
+            (F.count_if(F.col("file_kind") == "manifest") > 0).alias("has_manifest"),
+            F.max("noticed_at").alias("last_noticed"),
         )
-        .where(F.col("has_data"))
     )
-    newest = Window.partitionBy("payer_account_id", "billing_period")
+    month = Window.partitionBy("payer_account_id", "billing_period")
     return (
-        deliveries.withColumn("newest", F.max("delivery_id").over(newest))
-        .where(F.col("delivery_id") == F.col("newest"))
+        deliveries.withColumn("newest", F.max("delivery_id").over(month))
+        .withColumn("month_files", F.sum("data_files").over(month))
+        .where((F.col("delivery_id") == F.col("newest")) & (F.col("month_files") > 0))
         .select(
             "payer_account_id",
             "billing_period",
             F.col("delivery_id").alias("latest_delivery_id"),
-            F.size("data_keys").cast("bigint").alias("data_files"),
-            F.coalesce(F.col("has_manifest"), F.lit(False)).alias("has_manifest"),
+            "data_files",
+            "has_manifest",
             "last_noticed",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from builders import hour, line_items
 from costlens.operators.deliveries import latest_delivery
 from costlens.operators.normalize import column_mapping, normalize_report
-from costlens.plans.ingest import ingest_csv_report, ingest_parquet_report
+from costlens.plans.ingest import ingest_changed_files, ingest_csv_report, ingest_parquet_report
 from costlens.sources import sinks
 
 
@@ -160,3 +160,30 @@ def test_both_layouts_normalize_to_equal_rows(spark, small_dir):
     a = normalize_report(raw).drop("product_description")
     b = normalize_report(text).drop("product_description")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+RAW = "bill_payeraccountid string, bill_billingperiodstartdate string, lineitem_unblendedcost string, delivery_id string"
+FILES = (
+    "object_key string, etag string, payer_account_id string, billing_period date, "
+    "report_layout string, file_kind string"
+)
+
+
+def _raw(spark, *rows):
+    return spark.createDataFrame([("001", "2024-01-01T00:00:00Z", *row) for row in rows], RAW)
+
+
+def test_month_in_both_layouts_keeps_the_rows_of_both(spark, tmp_path):
+    target, ledger = str(tmp_path / "items"), str(tmp_path / "ledger")
+    notices = spark.createDataFrame(
+        [("a", "1", "001", date(2024, 1, 1), "csv", "data"), ("b", "1", "001", date(2024, 1, 1), "parquet", "data")], FILES
+    )
+    reports = {"parquet": _raw(spark, ("9.0", "d1"), ("1.0", "d2")), "csv": _raw(spark, ("2.0", "d1"))}
+    (month,) = ingest_changed_files(spark, notices, reports, target, ledger, 1).collect()
+    assert month.new_versions == 2
+    costs = [r.line_item_unblended_cost for r in sinks.read_line_items(spark, target).collect()]
+    assert sorted(costs) == [1.0, 2.0]
+    # With nothing new, not a row of the reports is read: reading one would fail.
+    unreadable = reports["csv"].where(F.raise_error(F.lit("read")).isNull())
+    again = ingest_changed_files(spark, notices, {"csv": unreadable}, target, ledger, 2)
+    assert again.collect() == []

@@ -1,9 +1,14 @@
 """Streaming jobs across restarts, on made-up report rows written as files."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from costlens.streaming import reports as report_streams
+from costlens.streaming.notices import (
+    dedupe_notices_stream,
+    delivery_status,
+    delivery_status_stream,
+)
 
 SCHEMA = (
     "bill_payer_account_id string, bill_billing_period_start_date timestamp_ntz, "
@@ -43,18 +48,41 @@ def test_egress_stream_sees_a_delivery_without_egress(spark, tmp_path):
     assert report_streams.external_transfer(spark, log).count() == 0
 
 
-def test_logged_windows_leave_the_state(spark, tmp_path):
-    import time
+NOTICES = (
+    "notice_id long, noticed_at timestamp_ntz, object_key string, payer_account_id string, "
+    "billing_period date, delivery_id string, file_kind string"
+)
+
+
+def _notice(number, day, key, delivery, kind="data"):
+    return (number, datetime(2024, 3, day), key, "001", date(2024, 2, 1), delivery, kind)
+
+
+def _notice_stream(spark, source, batches):
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, NOTICES).coalesce(1).write.parquet(os.path.join(source, str(n)))
+    reader = spark.readStream.schema(NOTICES).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", 1).parquet(source)
 
+
+def test_first_notice_counts_however_late(spark, tmp_path):
+    source, sink, ckpt = (str(tmp_path / n) for n in ("source", "sink", "ckpt"))
+    late = (3, datetime(2024, 1, 1), "c", "001", date(2024, 1, 1), "d0", "data")
+    first = _notice(1, 10, "a", "d1")
+    stream = _notice_stream(spark, source, [[first], [_notice(2, 20, "b", "d1"), first], [late, first]])
+    dedupe_notices_stream(stream, sink, ckpt)
+    found = spark.read.schema(NOTICES).parquet(sink).collect()
+    assert sorted(r.notice_id for r in found) == [1, 2, 3]
+
+
+def test_manifest_alone_makes_a_delivery_the_newest(spark, tmp_path):
     source, log, ckpt = (str(tmp_path / n) for n in ("source", "log", "ckpt"))
-    _delivery(spark, "d1", [("EC2", 1.0, None, None), ("S3", 2.0, None, None), ("RDS", 3.0, None, None)]).write.parquet(
-        os.path.join(source, "1"))
-    stream = spark.readStream.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(source)
-    report_streams.cost_by_service_stream(stream, log, ckpt, window_length="1 second")
-    time.sleep(2.5)
-    _delivery(spark, "d2", [("EC2", 5.0, None, None)]).write.parquet(os.path.join(source, "2"))
-    query = report_streams.cost_by_service_stream(stream, log, ckpt, window_length="1 second")
-    kept = query.lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert kept <= 1
-    rows = report_streams.cost_by_service(spark, log).collect()
-    assert [(r.delivery_id, r.product_code, r.cost) for r in rows] == [("d2", "EC2", 5.0)]
+    batches = [
+        [_notice(1, 1, "a", "d1"), _notice(2, 2, "b", "d1"), _notice(1, 1, "a", "d1")],
+        [_notice(3, 3, "a", "d1"), _notice(4, 4, "m", "d2", "manifest")],
+    ]
+    stream = _notice_stream(spark, source, batches)
+    delivery_status_stream(stream, log, ckpt)
+    (row,) = delivery_status(spark, log).collect()
+    assert (row.latest_delivery_id, row.data_files, row.has_manifest) == ("d2", 0, True)
+    assert row.last_noticed == datetime(2024, 3, 4)
