@@ -12,12 +12,11 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.pretokens import PretokenCache, PretokenEncoder
+from costlens.llm.pretokens import little_endian, tokenizer_file, worker_encoder, worker_ids
 from costlens.session import materialize
 
 CAPACITY = 1024
@@ -45,9 +44,8 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PretokenEncoder(path)
-        encoded = PretokenCache(lambda piece: np.array(encoder.ids(piece), "<u4").tobytes())
-        end = np.array([end_id], "<u4").tobytes()
+        file = tokenizer_file(path)
+        encoder, encoded, end = worker_encoder(file), worker_ids(file), little_endian([end_id])
         for batch in batches:
             rows, starts, numbers, lengths, sums, ids = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1)):

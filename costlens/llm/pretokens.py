@@ -10,6 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
+from array import array
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -19,6 +23,14 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# The same split, twice as fast, for texts without any of UNCOMMON: on the
+# remaining characters (Latin letters, digits, punctuation, spaces) the classes
+# of the standard library agree with those above.
+COMMON_SPLIT = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+)
+UNCOMMON = re.compile("[^\t\n\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
+
 # Characters outside these long-settled blocks may be classed differently by
 # `regex` and by the tokenizer library, which follow different Unicode
 # versions. Texts that hold one are split by the library itself.
@@ -29,8 +41,9 @@ UNSETTLED = regex.compile(
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
-# Pre-tokens remembered by one worker before it starts afresh.
-CACHE_ENTRIES = 400_000
+# Pre-tokens that one worker remembers, about 100 MB. Frequent ones come early,
+# so a full cache keeps what it has.
+CACHE_ENTRIES = 600_000
 # Longer pre-tokens are rare and are not worth remembering.
 CACHE_CHARS = 64
 
@@ -86,7 +99,9 @@ class PretokenEncoder:
         return pieces
 
     def _words(self, text: str) -> list[str]:
-        if text.isascii() or not UNSETTLED.search(text):
+        if not UNCOMMON.search(text):
+            return COMMON_SPLIT.findall(text)
+        if not UNSETTLED.search(text):
             return SPLIT.findall(text)
         spans = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
         return [text[a:b] for _, (a, b) in spans]
@@ -95,16 +110,41 @@ class PretokenEncoder:
 class PretokenCache(dict):
     """What `encode` gives for each pre-token, remembered up to a bound."""
 
-    def __init__(self, encode, known: dict | None = None, max_entries: int = CACHE_ENTRIES):
+    def __init__(self, encode, max_entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.encode, self.known, self.max_entries = encode, known or {}, max_entries
+        self.encode, self.max_entries = encode, max_entries
 
     def __missing__(self, piece: str):
-        value = self.known.get(piece)
-        if value is None:
-            value = self.encode(piece)
-        if len(piece) <= CACHE_CHARS:
-            if len(self) >= self.max_entries:
-                self.clear()
+        value = self.encode(piece)
+        if len(piece) <= CACHE_CHARS and len(self) < self.max_entries:
             self[piece] = value
         return value
+
+
+# Python workers outlive their tasks, and so do these.
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(path: str) -> PretokenEncoder:
+    return PretokenEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def worker_ids(path: str) -> PretokenCache:
+    """Pre-token to its ids, as little-endian unsigned 32-bit numbers."""
+    encoder = worker_encoder(path)
+    return PretokenCache(lambda piece: little_endian(encoder.ids(piece)))
+
+
+@lru_cache(maxsize=2)
+def worker_lengths(path: str) -> PretokenCache:
+    """Pre-token to its number of ids."""
+    encoder = worker_encoder(path)
+    return PretokenCache(lambda piece: len(encoder.ids(piece)))
+
+
+def little_endian(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.pretokens import PretokenCache, PretokenEncoder
+from costlens.llm.pretokens import PretokenEncoder, tokenizer_file, worker_encoder, worker_lengths
 
 # Entries of the broadcast table: about 2 MB at usual word lengths.
 TABLE_ENTRIES = 50_000
@@ -26,6 +26,17 @@ SAMPLE_CHARS = 20_000
 TABLE_CHARS = 32
 
 
+class TwoTiers(dict):
+    """The table's lengths, and behind it those of the worker's cache."""
+
+    def __init__(self, table: dict[str, int], cache: dict[str, int]):
+        super().__init__(table)
+        self.cache = cache
+
+    def __missing__(self, piece: str) -> int:
+        return self.cache[piece]
+
+
 def frequent_pretokens(
     docs: DataFrame, text: str = "text", path: str | None = None, entries: int = TABLE_ENTRIES
 ) -> dict[str, int]:
@@ -57,8 +68,8 @@ def count_tokens(
     table = spark.sparkContext.broadcast(frequent_pretokens(docs, text, path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PretokenEncoder(path)
-        lengths = PretokenCache(lambda piece: len(encoder.ids(piece)), table.value)
+        file = tokenizer_file(path)
+        encoder, lengths = worker_encoder(file), TwoTiers(table.value, worker_lengths(file))
         for batch in batches:
             tokens = [
                 sum(map(lengths.__getitem__, encoder.split(value.as_py() or "")))
