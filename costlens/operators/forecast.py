@@ -7,6 +7,8 @@ gather line items.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def forecast_monthly_cost(items: DataFrame) -> DataFrame:
     Each group's series runs from its first billing month to the latest month
     in the data; months without rows count as zero spend. The regression sums
     are aggregates, and the zero months enter in closed form, so no month grid
-    is materialized.
+    is materialized. A group that never had a negative month is never forecast
+    below zero. Without line items there are no rows.
     """
     monthly = items.groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
@@ -37,11 +40,14 @@ def forecast_monthly_cost(items: DataFrame) -> DataFrame:
         "billing_period",
     ).agg(F.sum(exact("line_item_unblended_cost")).cast("double").alias("cost"))
     last = monthly.agg(F.max("billing_period")).first()[0]
+    if last is None:
+        last = date(1970, 1, 1)  # no month, so no group either
     # Months are counted back from the latest month (0), so sums stay small.
     x = _month_index(F.col("billing_period")) - F.lit(last.year * 12 + last.month - 1)
     per_group = monthly.groupBy("payer_account_id", "product_code").agg(
         F.min(x).alias("first"),
         F.sum("cost").alias("sy"),
+        F.min("cost").alias("least"),
         F.sum(x * F.col("cost")).alias("sxy"),
         F.max_by("cost", "billing_period").alias("last_cost"),
         F.count(F.lit(1)).alias("months_observed"),
@@ -52,7 +58,8 @@ def forecast_monthly_cost(items: DataFrame) -> DataFrame:
     denom = n * sxx - sx * sx
     slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
     intercept = (F.col("sy") - slope * sx) / n
-    forecast = intercept + slope
+    trend = intercept + slope
+    forecast = F.when(F.col("least") >= 0, F.greatest(trend, F.lit(0.0))).otherwise(trend)
     return per_group.select(
         "payer_account_id",
         "product_code",

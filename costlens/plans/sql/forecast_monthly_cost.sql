@@ -10,7 +10,7 @@ WITH monthly AS (
   FROM monthly m, latest l
 ), per_group AS (
   SELECT payer_account_id, product_code, any_value(last_period) AS last_period,
-         min(x) AS first_x, sum(cost) AS sy, sum(x * cost) AS sxy,
+         min(x) AS first_x, min(cost) AS least, sum(cost) AS sy, sum(x * cost) AS sxy,
          arg_max(cost, billing_period) AS last_cost, count(*) AS months_observed
   FROM indexed GROUP BY 1, 2
 ), series AS (
@@ -25,7 +25,8 @@ WITH monthly AS (
   FROM series
 )
 SELECT payer_account_id, product_code, CAST(last_period + INTERVAL 1 MONTH AS DATE) AS forecast_month,
-       CAST((sy - slope * sx) / n + slope AS DOUBLE) AS forecast_cost,
+       CAST(CASE WHEN least >= 0 THEN greatest((sy - slope * sx) / n + slope, 0)
+                 ELSE (sy - slope * sx) / n + slope END AS DOUBLE) AS forecast_cost,
        CAST(slope AS DOUBLE) AS trend_per_month, last_cost, CAST(n AS BIGINT) AS months_in_series,
        months_observed
 FROM fitted

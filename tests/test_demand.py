@@ -116,3 +116,45 @@ def test_rows_without_amount_set_configuration_but_not_usage(spark):
     ]
     out = _fleet(spark, rows).collect()
     assert [(r.sku, r.hour, r.instances) for r in out] == [("B", hour(1), 1)]
+
+
+def _steady_and_part_time(spark):
+    """One instance runs all 24 hours and another one 6; two offers break even at 50% and 20%."""
+    rows = [{"line_item_resource_id": "i-1", "line_item_usage_start_date": hour(h),
+             "line_item_availability_zone": "us-east-1a"} for h in range(24)]
+    rows += [{"line_item_resource_id": "i-2", "line_item_usage_start_date": hour(h),
+              "line_item_availability_zone": "us-east-1a"} for h in range(6)]
+    text = {"offertermcode", "purchaseoption", "offeringclass", "platform", "operatingsystem", "instancetype"}
+    columns = ["sku", *recommend.INSTANCE_OFFER_COLUMNS]
+    schema = ", ".join(
+        f"{c} {'bigint' if c == 'leaseterm' else 'string' if c in text or c == 'sku' else 'double'}" for c in columns
+    )
+    offers = []
+    for code, breakeven in (("half", 0.5), ("fifth", 0.2)):
+        known = {"sku": "SKU-A", "offertermcode": code, "breakevenpercentage": breakeven, "ondemandhourlycost": 0.1}
+        offers.append(tuple(known.get(c) for c in columns))
+    return line_items(spark, rows), spark.createDataFrame(offers, schema)
+
+
+def test_recommended_quantities_follow_the_break_even(spark):
+    items, offers = _steady_and_part_time(spark)
+    for scope in (dm.REGIONAL, dm.ZONAL):
+        found = recommend.recommend_instances(items, offers, START, END, scope=scope).collect()
+        assert {r.offertermcode: r.qty_by_instances for r in found} == {"half": 1, "fifth": 2}
+    levels = recommend.breakeven_sensitivity(items, START, END, levels=[0.25, 0.26, 1.0]).collect()
+    assert {r.breakeven: r.quantity for r in levels} == {0.25: 2, 0.26: 1, 1.0: 1}
+
+
+def test_savings_of_recommended_quantities(spark):
+    items, offers = _steady_and_part_time(spark)
+    found = {r.offertermcode: r for r in recommend.recommendation_savings(items, offers, START, END).collect()}
+    assert {code: r.covered_hours for code, r in found.items()} == {"half": 24, "fifth": 30}
+    assert abs(found["half"].savings - (2.4 - 0.5 * 2.4)) < 1e-9
+    assert abs(found["fifth"].savings - (3.0 - 2 * 0.2 * 2.4)) < 1e-9
+
+
+def test_unpriced_usage_lists_skus_without_an_offer(spark):
+    items, offers = _steady_and_part_time(spark)
+    assert recommend.unpriced_usage_skus(items, offers, START, END).collect() == []
+    (row,) = recommend.unpriced_usage_skus(items, offers.limit(0), START, END).collect()
+    assert (row.hours, row.peak_instances, row.cost) == (24, 2, 30.0)

@@ -69,8 +69,9 @@ def test_forecast_continues_a_linear_trend(spark):
     out = {r.product_code: r for r in forecast.forecast_monthly_cost(line_items(spark, rows)).collect()}
     ec2 = out["AmazonEC2"]
     assert ec2.forecast_month == date(2024, 4, 1) and abs(ec2.forecast_cost - 40.0) < 1e-9
-    s3 = out["AmazonS3"]  # 6 in February, nothing in March: a falling trend from 6 to 0
-    assert s3.months_in_series == 2 and abs(s3.forecast_cost - (-6.0)) < 1e-9
+    s3 = out["AmazonS3"]  # 6 in February, nothing in March: the falling trend ends at zero
+    assert s3.months_in_series == 2 and s3.trend_per_month < 0 and s3.forecast_cost == 0
+    assert forecast.forecast_monthly_cost(line_items(spark, [])).collect() == []
 
 
 def test_anomaly_flags_a_spike_after_steady_days(spark):

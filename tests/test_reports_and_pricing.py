@@ -103,3 +103,10 @@ def test_cost_by_service_adds_up_to_scoped_total(spark, small_dir):
     total = scoped.agg(F.sum(F.col("line_item_unblended_cost").cast("decimal(38,10)"))).first()[0]
     by_service = jobs.cost_by_service(spark, small_dir).agg(F.sum("cost")).first()[0]
     assert abs(float(total) - by_service) < 1e-6
+
+
+def test_short_usage_keeps_its_digits(spark):
+    second = {"line_item_usage_amount": 1 / 3600, "product_vcpu": 2, "pricing_unit": "Hrs",
+              "line_item_usage_start_date": hour(1)}
+    (row,) = reports.vcpu_hours_by_region(line_items(spark, [second] * 1000)).collect()
+    assert abs(row.vcpu_hours - 2000 / 3600) < 1e-6
