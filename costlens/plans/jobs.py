@@ -15,7 +15,7 @@ from costlens.operators import deliveries, demand, forecast, normalize, pricing,
 from costlens.plans import recommend
 from costlens.plans.ingest import ingest_reports
 from costlens.sources import tables
-from costlens.sources.sinks import register_line_items, save_offers, write_line_items
+from costlens.sources.sinks import read_line_items, register_line_items, save_offers, write_line_items
 from costlens.session import work_dir
 
 # The reports' usage window: every hour delivered, January to April 2024.
@@ -404,3 +404,27 @@ def daily_cost_anomalies(spark, data_dir):
     """Daily spend per payer and product code with its trailing normal range and an anomaly flag.
     """
     return forecast.daily_cost_anomalies(_items(spark, data_dir))
+
+
+# The written table.
+
+INGESTED_COLUMNS = (
+    "bill_payer_account_id billing_period line_item_usage_account_id product_region bill_invoice_id "
+    "line_item_line_item_type line_item_usage_start_date line_item_usage_end_date line_item_product_code "
+    "line_item_usage_type line_item_operation line_item_resource_id line_item_usage_amount "
+    "line_item_unblended_rate line_item_unblended_cost product_description product_service_code product_sku "
+    "product_tenancy product_vcpu pricing_term reservation_start_time reservation_effective_cost"
+).split()
+
+
+def ingested_line_items(spark, data_dir):
+    """The main columns of the line-item table, as read back after writing it in folders by
+    payer, billing period, usage account and region.
+    """
+    path = work_dir(spark, "line-items")
+    write_line_items(_items(spark, data_dir), path)
+    return read_line_items(spark, path).select(
+        *INGESTED_COLUMNS,
+        F.col("line_item_line_item_description").alias("item_description"),
+        F.col("reservation_unused_normalized_unit_quantity").cast("bigint").alias("unused_units"),
+    )

@@ -9,6 +9,7 @@ from builders import hour, line_items
 from costlens.operators.deliveries import latest_delivery
 from costlens.operators.normalize import column_mapping, normalize_report
 from costlens.plans.ingest import ingest_changed_files, ingest_csv_report, ingest_parquet_report
+from costlens.plans import jobs
 from costlens.sources import sinks
 
 
@@ -187,3 +188,12 @@ def test_month_in_both_layouts_keeps_the_rows_of_both(spark, tmp_path):
     unreadable = reports["csv"].where(F.raise_error(F.lit("read")).isNull())
     again = ingest_changed_files(spark, notices, {"csv": unreadable}, target, ledger, 2)
     assert again.collect() == []
+
+
+def test_written_line_items_read_back_whole(spark, small_dir):
+    found = jobs.ingested_line_items(spark, small_dir)
+    expected = ingest_parquet_report(spark, small_dir).unionByName(ingest_csv_report(spark, small_dir))
+    same = [c for c in jobs.INGESTED_COLUMNS if c in expected.columns]
+    assert len(same) == len(jobs.INGESTED_COLUMNS) and len(found.columns) == 25
+    assert found.select(same).exceptAll(expected.select(same)).count() == 0
+    assert found.count() == expected.count()
