@@ -16,11 +16,10 @@ from costlens.operators.joins import join_keys
 from costlens.operators.normalize import normalize_report
 from costlens.session import materialize
 from costlens.sources import tables
-from costlens.sources.sinks import replace_billing_periods
+from costlens.sources.sinks import MONTH_KEYS, replace_billing_periods
 
 # Identifies one cumulative delivery of a month.
 DELIVERY_COLUMN = "delivery_id"
-MONTH_KEYS = ("bill_payer_account_id", "billing_period")
 
 
 def report_line_items(
@@ -38,6 +37,22 @@ def report_line_items(
     return latest_delivery(items, MONTH_KEYS, version).drop(version) if keep else items
 
 
+def drifting_line_items(reports: list[DataFrame], version: str = DELIVERY_COLUMN) -> DataFrame:
+    """Canonical line items of reports whose column names, order or types differ.
+
+    Each report (a month's table, or a folder of deliveries) is normalized by
+    itself, so a value never lands in another column; a column that a report
+    lacks is NULL there. The newest delivery counts, in whichever report it is.
+    """
+    items = None
+    for raw in reports:
+        if version not in raw.columns:
+            raw = raw.withColumn(version, F.lit(None).cast("string"))
+        part = normalize_report(raw, keep=(version,))
+        items = part if items is None else items.unionByName(part)
+    return latest_delivery(items, MONTH_KEYS, version).drop(version)
+
+
 def ingest_parquet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items of the columnar report layout."""
     return report_line_items(tables.read_table(spark, data_dir, tables.CUR_PARQUET))
@@ -135,7 +150,7 @@ def ingest_changed_files(
     return result
 
 
-def ingest_report(raw: DataFrame, target: str) -> list[tuple[str, str]]:
+def ingest_report(raw: DataFrame, target: str) -> DataFrame:
     """Load a raw report of either layout into the line-item table at `target`.
 
     Each (payer, billing month) in the report is replaced whole by its newest

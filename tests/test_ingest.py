@@ -61,13 +61,14 @@ def test_corrected_month_replaces_only_itself(spark, tmp_path):
     sinks.write_line_items(jan.unionByName(feb), target)
     corrected = line_items(spark, [{"product_region": "X", "line_item_usage_start_date": hour(1),
                                     "bill_payer_account_id": "001", "line_item_unblended_cost": 5.0}])
-    replaced = sinks.replace_billing_periods(corrected, target, staging=str(tmp_path / "stage"))
-    assert replaced == [("001", "2024-01-01")]
+    replaced = sinks.replace_billing_periods(corrected, target)
+    assert [tuple(r) for r in replaced.collect()] == [("001", date(2024, 1, 1))]
     out = sinks.read_line_items(spark, target)
     got = sorted((r.billing_period.isoformat(), r.product_region, r.line_item_unblended_cost, r.bill_payer_account_id)
                  for r in out.collect())
     assert got == [("2024-01-01", "X", 5.0, "001"), ("2024-02-01", "X", 1.0, "001")]
-    assert sinks.replace_billing_periods(corrected.limit(0), target, staging=str(tmp_path / "s2")) == []
+    assert sinks.replace_billing_periods(corrected.limit(0), target).collect() == []
+    assert sinks.read_line_items(spark, target).count() == 2
 
 
 def test_registered_table_lists_every_partition(spark, tmp_path):
@@ -85,10 +86,10 @@ def test_ingesting_a_report_twice_equals_once(spark, small_dir, tmp_path):
 
     raw = tables.read_table(spark, small_dir, tables.CUR_PARQUET)
     target = str(tmp_path / "items")
-    first = ingest_report(raw, target)
+    first = sorted(ingest_report(raw, target).collect())
     once = sorted(tuple(r) for r in sinks.read_line_items(spark, target).select(
         "bill_payer_account_id", "billing_period", "line_item_unblended_cost").collect())
-    assert ingest_report(raw, target) == first
+    assert sorted(ingest_report(raw, target).collect()) == first
     twice = sorted(tuple(r) for r in sinks.read_line_items(spark, target).select(
         "bill_payer_account_id", "billing_period", "line_item_unblended_cost").collect())
     assert once == twice and len(once) == report_line_items(raw).count()
@@ -111,11 +112,11 @@ def test_failed_staging_leaves_the_month_intact(spark, tmp_path):
     target = str(tmp_path / "items")
     jan = line_items(spark, [{"product_region": "X", "line_item_usage_start_date": hour(1)}])
     sinks.write_line_items(jan, target)
-    # A correction whose computation fails while it is being staged.
+    # A correction whose computation fails while it is being written.
     broken = line_items(spark, [{"product_region": "X", "line_item_usage_start_date": hour(2)}]).withColumn(
         "line_item_unblended_cost", F.raise_error(F.lit("bad input")).cast("double"))
     with pytest.raises(Exception):
-        sinks.replace_billing_periods(broken, target, staging=str(tmp_path / "stage"))
+        sinks.replace_billing_periods(broken, target)
     (r,) = sinks.read_line_items(spark, target).collect()
     assert r.line_item_usage_start_date == hour(1)
 

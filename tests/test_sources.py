@@ -1,9 +1,13 @@
 """Raw report readers on made-up files (the charges are invented for the test)."""
 
 import gzip
+from datetime import date
+
+import pytest
 
 from costlens.operators.normalize import normalize_report
-from costlens.sources.reports import read_drifting_reports, read_report_csv
+from costlens.plans.ingest import drifting_line_items, report_line_items
+from costlens.sources.reports import read_delivered_reports, read_report_csv
 
 HEADER = "lineitem/usagestartdate,lineitem/unblendedcost,lineitem/lineitemdescription,bill/payeraccountid\n"
 
@@ -22,13 +26,34 @@ def test_csv_report_with_quotes_commas_and_side_files(spark, tmp_path):
     assert r.line_item_unblended_cost == 1.5 and r.bill_payer_account_id == "000000000001"
 
 
-def test_drifting_csv_deliveries_union_by_name(spark, tmp_path):
-    a, b = tmp_path / "a", tmp_path / "b"
-    a.mkdir()
-    b.mkdir()
-    (a / "r.csv").write_text("x,y\n1,2\n")
-    (b / "r.csv").write_text("y,z\n3,4\n")
-    df = read_drifting_reports(spark, [str(a), str(b)], "csv")
-    rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[1])
-    assert df.columns == ["x", "y", "z"]
-    assert rows == [("1", "2", None), (None, "3", "4")]
+def test_delivered_folders_tell_payer_month_and_delivery(spark, tmp_path):
+    # Two cumulative deliveries of one month: only the newer one counts.
+    for delivery, cost in (("20240105T000000Z-a", "1.0"), ("20240205T000000Z-b", "2.5")):
+        folder = tmp_path / "cur" / "001" / "hourly" / "20240101-20240201" / delivery
+        folder.mkdir(parents=True)
+        with gzip.open(folder / "part.csv.gz", "wt") as fh:
+            fh.write(HEADER + f'2024-01-01T05:00:00Z,{cost},"first, ""second"" é\nthird",\n')
+        (folder / "manifest.json").write_text("{}")
+    (r,) = report_line_items(read_delivered_reports(spark, str(tmp_path / "cur"))).collect()
+    assert (r.bill_payer_account_id, r.billing_period) == ("001", date(2024, 1, 1))
+    assert r.line_item_unblended_cost == 2.5
+    assert r.line_item_line_item_description == 'first, "second" é\nthird'
+
+
+def test_another_header_in_the_same_folder_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,z\n3,4\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_report_csv(spark, str(tmp_path)).collect()
+
+
+def test_reports_with_other_columns_and_types_become_one_table(spark):
+    a = spark.createDataFrame([("001", "2024-01-01T00:00:00Z", 1.5, "EC2")],
+                              "bill_payeraccountid string, bill_billingperiodstartdate string, "
+                              "lineitem_unblendedcost double, product_servicecode string")
+    b = spark.createDataFrame([("S3", " 2.5 ", "2024-02-01T00:00:00Z", "001", "x")],
+                              "product_service_code string, line_item_unblended_cost string, "
+                              "bill_billing_period_start_date string, bill_payer_account_id string, new_field string")
+    rows = sorted((r.billing_period.month, r.line_item_unblended_cost, r.product_service_code)
+                  for r in drifting_line_items([a, b]).collect())
+    assert rows == [(1, 1.5, "EC2"), (2, 2.5, "S3")]
