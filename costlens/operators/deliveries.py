@@ -47,48 +47,61 @@ def delivery_diff(
     cost: str = "line_item_unblended_cost",
     version: str = "delivery_id",
 ) -> DataFrame:
-    """What each delivery added, removed or re-priced against the one before it."""
+    """What each delivery added, removed or re-priced against the one before it.
+
+    Each charge is followed through the deliveries that hold it. Counts per
+    (delivery, the charge's deliveries before and after it) are few; comparing
+    them with the order of the month's deliveries gives the result.
+    """
     month = [payer, period]
     charges = raw.groupBy(*month, version, charge).agg(F.sum(exact(cost)).alias("cost"))
-
-    totals = raw.groupBy(*month, version).agg(F.sum(exact(cost)).alias("total"))
+    follow = Window.partitionBy(*month, charge).orderBy(version)
+    steps = charges.select(
+        *month,
+        version,
+        F.lag(version).over(follow).alias("held_before"),
+        F.lead(version).over(follow).alias("held_after"),
+        "cost",
+        (~F.col("cost").eqNullSafe(F.lag("cost").over(follow))).alias("repriced"),
+    )
+    counts = materialize(
+        steps.groupBy(*month, version, "held_before", "held_after").agg(
+            F.count(F.lit(1)).alias("charges"),
+            F.count_if("repriced").alias("repriced"),
+            F.sum("cost").alias("cost"),
+        ),
+        "charge-steps",
+    )
     in_month = Window.partitionBy(*month).orderBy(version)
+    totals = counts.groupBy(*month, version).agg(F.sum("cost").alias("total"))
     order = totals.select(
         *month,
         version,
-        F.lag(version).over(in_month).alias("previous_delivery_id"),
+        F.lag(version).over(in_month).alias("previous"),
+        F.lead(version).over(in_month).alias("next"),
         (F.col("total") - F.lag("total").over(in_month)).alias("cost_delta"),
-    ).where(F.col("previous_delivery_id").isNotNull())
-
-    current = charges.withColumn("in_current", F.lit(True)).join(
-        order.select(*month, version, "previous_delivery_id"), [*month, version]
     )
-    previous = charges.select(
-        *month,
-        F.col(version).alias("previous_delivery_id"),
-        charge,
-        F.col("cost").alias("previous_cost"),
-        F.lit(True).alias("in_previous"),
-    ).join(order.select(*month, version, "previous_delivery_id"), [*month, "previous_delivery_id"])
-
-    both = current.join(previous, [*month, version, "previous_delivery_id", charge], "full_outer")
-    counts = both.groupBy(*month, version).agg(
-        F.count_if(F.col("in_previous").isNull()).alias("added"),
-        F.count_if(F.col("in_current").isNull()).alias("removed"),
-        F.count_if(
-            F.col("in_current") & F.col("in_previous") & ~F.col("cost").eqNullSafe(F.col("previous_cost"))
-        ).alias("changed"),
+    stayed = F.col("held_before").eqNullSafe(F.col("previous"))
+    stays = F.col("held_after").eqNullSafe(F.col("next"))
+    per_delivery = (
+        join_keys(order, counts, [*month, version])
+        .groupBy(*month, version, "previous", "cost_delta")
+        .agg(
+            F.sum(F.when(stayed, 0).otherwise(F.col("charges"))).alias("added"),
+            F.sum(F.when(stayed, F.col("repriced")).otherwise(0)).alias("changed"),
+            F.sum(F.when(stays, 0).otherwise(F.col("charges"))).alias("dropped_next"),
+        )
     )
-    return order.join(counts, [*month, version], "left").select(
+    return per_delivery.select(
         F.col(payer).alias("payer_account_id"),
         F.col(period).alias("billing_period_start"),
         F.col(version).alias("delivery_id"),
-        "previous_delivery_id",
-        F.coalesce("added", F.lit(0)).alias("added"),
-        F.coalesce("removed", F.lit(0)).alias("removed"),
-        F.coalesce("changed", F.lit(0)).alias("changed"),
+        F.col("previous").alias("previous_delivery_id"),
+        "added",
+        F.lag("dropped_next").over(in_month).alias("removed"),
+        "changed",
         F.col("cost_delta").cast("double").alias("cost_delta"),
-    )
+    ).where(F.col("previous_delivery_id").isNotNull())
 
 
 def data_notices(notices: DataFrame) -> DataFrame:

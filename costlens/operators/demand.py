@@ -172,8 +172,11 @@ def group_resource_ids(groups: DataFrame) -> DataFrame:
     )
 
 
-def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
-    """Per (payer, resource, hour): exact usage and the resource's purchase group.
+def assigned_hours(eligible: DataFrame, scope: str = REGIONAL, within=()) -> DataFrame:
+    """Per (payer, resource, hour): exact usage, cost and the resource's purchase group.
+
+    `within` names columns of `eligible`, such as a period: each of their values
+    is then looked at alone, also for the latest configuration.
 
     A hash aggregate per (resource, hour, configuration variant) keeps numeric
     buffers only; the resource's latest configuration is then the max over its
@@ -182,7 +185,9 @@ def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
     window's partitioning, so it adds no shuffle. This replaces a second scan
     of the line items and a join.
     """
+    owner = [*within, *RESOURCE_KEYS]
     per_variant = eligible.groupBy(
+        *within,
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_resource_id").alias("resource_id"),
         hour_of("line_item_usage_start_date").alias("hour"),
@@ -190,11 +195,12 @@ def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
     ).agg(
         F.sum(exact("line_item_usage_amount")).alias("usage"),
         F.count("line_item_usage_amount").alias("amounts"),
+        F.sum(exact("line_item_unblended_cost")).alias("cost"),
         F.max("line_item_usage_start_date").alias("latest_start"),
     )
     latest = F.max(
         F.struct(F.col("latest_start"), *[F.col(n) for n in CONFIG_NAMES])
-    ).over(Window.partitionBy(*RESOURCE_KEYS))
+    ).over(Window.partitionBy(*owner))
     region = latest.getField("region")
     if scope == REGIONAL:
         location = region
@@ -203,19 +209,33 @@ def assigned_hours(eligible: DataFrame, scope: str = REGIONAL) -> DataFrame:
     else:
         raise ValueError(f"scope must be {REGIONAL!r} or {ZONAL!r}, not {scope!r}")
     assigned = per_variant.select(
-        *RESOURCE_KEYS,
+        *owner,
         "hour",
         "usage",
         "amounts",
+        "cost",
         location.alias("location"),
         latest.getField("sku").alias("sku"),
         latest.getField("usage_type").alias("usage_type"),
         latest.getField("operation").alias("operation"),
         tenancy_or_shared(latest.getField("tenancy")).alias("tenancy"),
         latest.getField("service_code").alias("service_code"),
+        latest.getField("availability_zone").alias("availability_zone"),
+    )
+    return assigned.groupBy(*owner, "hour", *GROUP_KEYS[1:], "availability_zone").agg(
+        F.sum("usage").alias("usage"), F.sum("amounts").alias("amounts"), F.sum("cost").alias("cost")
     )
-    return assigned.groupBy(*RESOURCE_KEYS, "hour", *GROUP_KEYS[1:]).agg(
-        F.sum("usage").alias("usage"), F.sum("amounts").alias("amounts")
+
+
+def running_fleet(hours: DataFrame, within=()) -> DataFrame:
+    """Per purchase group and hour of `assigned_hours`: resources running and capped usage."""
+    capped = F.when(
+        (F.col("service_code") == schemas.CAPACITY_SERVICE) | (F.col("usage") <= 1), F.col("usage")
+    ).otherwise(F.lit(1).cast("decimal(38,10)"))
+    return (
+        hours.where(F.col("amounts") > 0)
+        .groupBy(*within, *GROUP_KEYS, "hour")
+        .agg(F.count(F.lit(1)).alias("instances"), F.sum(capped).alias("usage"))
     )
 
 
@@ -233,18 +253,11 @@ def demand(
     checkpoint folder, so callers that read demand several times (curves,
     resource ids, savings) scan the line items once.
     """
-    hours = assigned_hours(eligible_resource_rows(items, start, end, payer), scope)
+    hours = assigned_hours(eligible_resource_rows(items, start, end, payer), scope).drop("cost")
     if reuse:
         hours = materialize(hours, "resource-hours")
-    groups = hours.select(*RESOURCE_KEYS, *GROUP_KEYS[1:]).distinct()
-    running = hours.where(F.col("amounts") > 0)
-    capped = F.when(
-        (F.col("service_code") == schemas.CAPACITY_SERVICE) | (F.col("usage") <= 1), F.col("usage")
-    ).otherwise(F.lit(1).cast("decimal(38,10)"))
-    fleet = running.groupBy(*GROUP_KEYS, "hour").agg(
-        F.count(F.lit(1)).alias("instances"), F.sum(capped).alias("usage")
-    )
-    return groups, fleet
+    groups = hours.select(*RESOURCE_KEYS, *GROUP_KEYS[1:], "availability_zone").distinct()
+    return groups, running_fleet(hours)
 
 
 def capacity_rows(items: DataFrame, start: str, end: str, account=None) -> DataFrame:
@@ -266,26 +279,26 @@ def capacity_hourly_units(rows: DataFrame) -> DataFrame:
     ).agg(F.sum(exact("line_item_usage_amount")).alias("units"))
 
 
-def window_hours(start: str, end: str) -> Column:
-    """Every clock hour of the half-open window as an array of timestamps."""
-    first = F.to_timestamp_ntz(F.lit(start))
-    last = F.to_timestamp_ntz(F.lit(end)) - F.expr("INTERVAL 1 HOUR")
-    return F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
-
-
 def fill_hours(series: DataFrame, keys, value: str, start: str, end: str) -> DataFrame:
-    """Give each group every hour of the window, 0 where it has no value.
+    """Give each group every hour of the half-open window, 0 where it has no value.
 
-    The dense grid is generated per group from the window bounds (at most the
-    window's hour count per group) and matched to the sparse series by an
-    equi-join on (group, hour).
+    Each row yields its own hour and the empty ones up to the next row; a group's
+    first row also yields those before it. No hour grid is joined.
     """
-    keys = list(keys)
-    grid = series.select(*keys).distinct().select(
-        *keys, F.explode(window_hours(start, end)).alias("hour")
+    step = F.expr("INTERVAL 1 HOUR")
+    in_time = Window.partitionBy(*keys).orderBy("hour")
+    first = F.to_timestamp_ntz(F.lit(start))
+    last = F.to_timestamp_ntz(F.lit(end)) - step
+    spans = series.select(
+        *keys,
+        value,
+        F.col("hour").alias("own_hour"),
+        F.when(F.lag("hour").over(in_time).isNull(), first).otherwise(F.col("hour")).alias("since"),
+        F.coalesce(F.lead("hour").over(in_time) - step, last).alias("until"),
     )
-    filled = join_keys(grid, series, [*keys, "hour"], "left")
-    return filled.select(*keys, "hour", F.coalesce(F.col(value), F.lit(0)).alias(value))
+    hours = spans.withColumn("hour", F.explode(F.sequence("since", "until", step)))
+    own = (F.col("hour") == F.col("own_hour")) & F.col(value).isNotNull()
+    return hours.select(*keys, "hour", F.when(own, F.col(value)).otherwise(F.lit(0)).alias(value))
 
 
 def capacity_hourly_demand(items: DataFrame, start: str, end: str, account=None) -> DataFrame:

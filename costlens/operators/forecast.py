@@ -7,119 +7,131 @@ gather line items.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.billing import exact
+from costlens.session import materialize
 
 
 def _month_index(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def _sum_squares(m: Column) -> Column:
-    """1^2 + ... + m^2 (0 for m <= 0)."""
-    m = m.cast("double")
-    return F.when(m > 0, m * (m + 1) * (2 * m + 1) / 6).otherwise(F.lit(0.0))
+def forecast_monthly_cost(items: DataFrame, newest_weight: float = 0.9) -> DataFrame:
+    """Next month's spend per payer and product code, by exponential smoothing.
 
-
-def forecast_monthly_cost(items: DataFrame) -> DataFrame:
-    """Next month's spend per payer and product code by a least-squares trend.
-
-    Each group's series runs from its first billing month to the latest month
-    in the data; months without rows count as zero spend. The regression sums
-    are aggregates, and the zero months enter in closed form, so no month grid
-    is materialized. A group that never had a negative month is never forecast
-    below zero. Without line items there are no rows.
+    What is smoothed is spend per day, since most charges accrue by the hour and
+    months differ in length. Each month counts `newest_weight` of what all months
+    before it count together. A group's series runs from its first billing month
+    to the latest one in the data, and months without rows are zero; as these add
+    nothing to the weighted sum, no month grid is needed. Without line items
+    there are no rows.
     """
-    monthly = items.groupBy(
+    keys = ["payer_account_id", "product_code"]
+    monthly = items.where(F.col("billing_period").isNotNull()).groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_product_code").alias("product_code"),
         "billing_period",
     ).agg(F.sum(exact("line_item_unblended_cost")).cast("double").alias("cost"))
-    last = monthly.agg(F.max("billing_period")).first()[0]
-    if last is None:
-        last = date(1970, 1, 1)  # no month, so no group either
-    # Months are counted back from the latest month (0), so sums stay small.
-    x = _month_index(F.col("billing_period")) - F.lit(last.year * 12 + last.month - 1)
-    per_group = monthly.groupBy("payer_account_id", "product_code").agg(
-        F.min(x).alias("first"),
-        F.sum("cost").alias("sy"),
-        F.min("cost").alias("least"),
-        F.sum(x * F.col("cost")).alias("sxy"),
+    monthly = materialize(monthly, "monthly-cost")
+    last = monthly.agg(F.max("billing_period")).first()[0] or date(1970, 1, 1)
+    target = date(last.year + last.month // 12, last.month % 12 + 1, 1)
+    age = F.lit(last.year * 12 + last.month - 1) - _month_index(F.col("billing_period"))
+    per_day = F.coalesce("cost", F.lit(0.0)) / F.dayofmonth(F.last_day("billing_period"))
+    fading = F.pow(F.lit(1.0 - newest_weight), age)
+    per_group = monthly.groupBy(*keys).agg(
+        F.sum(newest_weight * fading * per_day).alias("smoothed"),
+        # The first month also stands for the unknown months before it.
+        F.min_by((1.0 - newest_weight) * fading * per_day, "billing_period").alias("before"),
         F.max_by("cost", "billing_period").alias("last_cost"),
+        (F.max(age) + 1).cast("bigint").alias("months_in_series"),
         F.count(F.lit(1)).alias("months_observed"),
     )
-    n = -F.col("first") + 1
-    sx = F.col("first") * n / 2
-    sxx = _sum_squares(-F.col("first"))
-    denom = n * sxx - sx * sx
-    slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * sx) / n
-    trend = intercept + slope
-    forecast = F.when(F.col("least") >= 0, F.greatest(trend, F.lit(0.0))).otherwise(trend)
+    days = monthrange(target.year, target.month)[1]
     return per_group.select(
-        "payer_account_id",
-        "product_code",
-        F.add_months(F.lit(last), 1).alias("forecast_month"),
-        forecast.cast("double").alias("forecast_cost"),
-        slope.cast("double").alias("trend_per_month"),
-        F.col("last_cost"),
-        n.cast("bigint").alias("months_in_series"),
+        *keys,
+        F.lit(target).alias("forecast_month"),
+        ((F.col("smoothed") + F.col("before")) * days).alias("forecast_cost"),
+        "last_cost",
+        "months_in_series",
         "months_observed",
     )
 
 
+# Charges that accrue day by day; the others (fees, tax, credits, refunds) are
+# booked once a month.
+DAILY_CHARGES = ("Usage", "DiscountedUsage")
+
+
 def daily_cost_anomalies(
     items: DataFrame,
     history_days: int = 28,
     min_history: int = 7,
     z_limit: float = 3.0,
     min_change: float = 1.0,
+    monthly_change: float = 0.5,
 ) -> DataFrame:
-    """Flag days whose spend departs from the trailing pattern of their group.
+    """Flag days whose spend departs from the normal pattern of their group.
 
     Per (payer, product code) the daily series covers every day from its first
-    to its last usage date (no rows means zero spend). A day is compared with
-    the mean and standard deviation of the `history_days` days before it; it
+    to its last usage date (no rows means zero spend). A day's usage is compared
+    with the mean and standard deviation of the `history_days` days before it; it
     is an anomaly when at least `min_history` days precede it, its z-score
     exceeds `z_limit` and it differs from the mean by at least `min_change`.
+
+    Charges booked once a month are compared with those of the same day of the
+    month before: they are an anomaly when they differ by at least `min_change`
+    and by more than the share `monthly_change` of the earlier amount.
     """
     keys = ["payer_account_id", "product_code"]
-    daily = items.groupBy(
+    daily = F.coalesce(F.col("line_item_line_item_type").isin(*DAILY_CHARGES), F.lit(True))
+    cost = F.coalesce(exact("line_item_unblended_cost"), F.lit(0))
+    per_day = items.where(F.col("line_item_usage_start_date").isNotNull()).groupBy(
         F.col("bill_payer_account_id").alias("payer_account_id"),
         F.col("line_item_product_code").alias("product_code"),
-        F.to_date("line_item_usage_start_date").alias("usage_date"),
-    ).agg(F.sum(exact("line_item_unblended_cost")).cast("double").alias("cost"))
-    span = daily.groupBy(*keys).agg(
-        F.min("usage_date").alias("first_day"), F.max("usage_date").alias("last_day")
+        F.to_date("line_item_usage_start_date").alias("own_date"),
+    ).agg(
+        F.sum(F.when(daily, cost).otherwise(0)).cast("double").alias("usage"),
+        F.sum(F.when(daily, 0).otherwise(cost)).cast("double").alias("monthly"),
     )
-    grid = span.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("usage_date"))
-    series = grid.join(daily, [*keys, "usage_date"], "left").withColumn(
-        "cost", F.coalesce(F.col("cost"), F.lit(0.0))
+    in_time = Window.partitionBy(*keys).orderBy("own_date")
+    until = F.coalesce(F.date_sub(F.lead("own_date").over(in_time), 1), F.col("own_date"))
+    own = F.col("usage_date") == F.col("own_date")
+    series = per_day.withColumn("until", until).select(
+        "*", F.explode(F.sequence("own_date", "until")).alias("usage_date")
+    ).select(
+        *keys,
+        "usage_date",
+        *[F.when(own, F.col(c)).otherwise(0.0).alias(c) for c in ("usage", "monthly")],
     )
     past = Window.partitionBy(*keys).orderBy("usage_date").rowsBetween(-history_days, -1)
+    same_day = Window.partitionBy(*keys, F.dayofmonth("usage_date")).orderBy("usage_date")
     stats = series.select(
         "*",
-        F.avg("cost").over(past).alias("expected_cost"),
-        F.stddev_pop("cost").over(past).alias("stddev"),
-        F.count("cost").over(past).alias("history"),
+        F.avg("usage").over(past).alias("usual"),
+        F.stddev_pop("usage").over(past).alias("stddev"),
+        F.count("usage").over(past).alias("history"),
+        F.lag("monthly").over(same_day).alias("month_before"),
     )
-    deviation = F.col("cost") - F.col("expected_cost")
+    deviation = F.col("usage") - F.col("usual")
     z = F.when(F.col("stddev") > 0, deviation / F.col("stddev"))
-    flagged = (
+    unusual_usage = (
         (F.col("history") >= min_history)
         & (F.abs(deviation) >= min_change)
         & F.coalesce(F.abs(z) > z_limit, F.col("stddev") == 0)
     )
+    change = F.abs(F.col("monthly") - F.col("month_before"))
+    unusual_charge = (change >= min_change) & (change > monthly_change * F.abs("month_before"))
     return stats.select(
         *keys,
         "usage_date",
-        "cost",
-        "expected_cost",
+        (F.col("usage") + F.col("monthly")).alias("cost"),
+        (F.col("usual") + F.coalesce("month_before", F.lit(0.0))).alias("expected_cost"),
         "stddev",
         z.alias("z_score"),
-        F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
+        (F.coalesce(unusual_usage, F.lit(False)) | F.coalesce(unusual_charge, F.lit(False))).alias("is_anomaly"),
     )

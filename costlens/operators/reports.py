@@ -361,3 +361,78 @@ def region_from_usage_type(items: DataFrame) -> DataFrame:
     ).distinct()
     prefix = region_prefix("usage_type")
     return types.select("usage_type", prefix.alias("prefix"), region_of_prefix(prefix).alias("region"))
+
+
+# What reservations cost, by charge type.
+
+
+def _amount(name: str):
+    """Money as an exact decimal that leaves room for sums; missing is 0."""
+    return F.coalesce(F.col(name).cast("decimal(28,10)"), F.lit(0).cast("decimal(28,10)"))
+
+
+def _unused_reservation():
+    return _amount("reservation_unused_amortized_upfront_fee_for_billing_period") + _amount(
+        "reservation_unused_recurring_fee"
+    )
+
+
+def _total(amount, name: str):
+    return F.sum(amount).cast("double").alias(name)
+
+
+def amortized_cost_by_account(items: DataFrame) -> DataFrame:
+    """Spend with reservation fees spread over the hours that used them.
+
+    Usage under a reservation counts at its effective cost, and its unused part
+    where the monthly fee is charged. The upfront purchase itself counts as
+    nothing, since it is in both. Other charges count as billed.
+    """
+    charge = F.col("line_item_line_item_type")
+    unblended = _amount("line_item_unblended_cost")
+    unused = F.when(charge == "RIFee", _unused_reservation()).otherwise(F.lit(0))
+    amortized = (
+        F.when(charge == "DiscountedUsage", _amount("reservation_effective_cost"))
+        .when(charge == "RIFee", _unused_reservation())
+        .when((charge == "Fee") & (F.col("pricing_term") == "Reserved"), F.lit(0))
+        .otherwise(unblended)
+    )
+    return items.groupBy(
+        _payer(),
+        "billing_period",
+        F.col("line_item_usage_account_id").alias("usage_account_id"),
+        F.col("line_item_product_code").alias("product_code"),
+    ).agg(
+        _total(unblended, "unblended_cost"),
+        _total(amortized, "amortized_cost"),
+        _total(unused, "unused_cost"),
+    )
+
+
+def reservation_payoff(items: DataFrame) -> DataFrame:
+    """On-demand price of the usage that reservations covered, against what they cost."""
+    charge = F.col("line_item_line_item_type")
+    used, fee = charge == "DiscountedUsage", charge == "RIFee"
+
+    def total(condition, amount):
+        return F.sum(F.when(condition, amount).otherwise(F.lit(0)))
+
+    on_demand = total(used, _amount("pricing_public_on_demand_cost"))
+    spent = total(used, _amount("reservation_effective_cost"))
+    unused = total(fee, _unused_reservation())
+    net = total(
+        used | fee,
+        F.when(used, _amount("pricing_public_on_demand_cost") - _amount("reservation_effective_cost"))
+        .otherwise(-_unused_reservation()),
+    )
+    return items.where(used | fee).groupBy(
+        _payer(),
+        "billing_period",
+        F.col("line_item_product_code").alias("product_code"),
+        F.col("product_region").alias("region"),
+    ).agg(
+        on_demand.cast("double").alias("on_demand_cost"),
+        spent.cast("double").alias("used_cost"),
+        unused.cast("double").alias("unused_cost"),
+        net.cast("double").alias("net_savings"),
+    )

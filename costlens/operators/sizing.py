@@ -33,7 +33,7 @@ def whole_units(c: Column | str) -> Column:
 
 
 def demand_duration_curve(demand: DataFrame, keys, level: str) -> DataFrame:
-    """For each observed level k > 0: hours with demand of at least k."""
+    """For each observed level k > 0: hours with demand of exactly and of at least k."""
     keys = list(keys)
     counts = (
         demand.select(*keys, whole_units(level).alias("level"))
@@ -44,7 +44,7 @@ def demand_duration_curve(demand: DataFrame, keys, level: str) -> DataFrame:
     down = Window.partitionBy(*keys).orderBy(F.col("level").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return counts.select(*keys, "level", F.sum("hours").over(down).alias("hours_at_least"))
+    return counts.select(*keys, "level", "hours", F.sum("hours").over(down).alias("hours_at_least"))
 
 
 def demand_duration_curves(demand: DataFrame, keys, levels: dict) -> DataFrame:
@@ -82,6 +82,11 @@ def quantity(level: Column, hours_at_least: Column, b: Column, hours: int, rule:
     return F.coalesce(F.max(F.when(b.isNotNull() & ok, level)), F.lit(0)).cast("bigint")
 
 
+def covered_hours(level: Column, hours: Column, bought: Column) -> Column:
+    """Aggregate over a curve: hours of demand that `bought` reservations serve."""
+    return F.coalesce(F.sum(hours * F.least(level, bought)), F.lit(0)).cast("bigint")
+
+
 def level_at_rank(curve_level: Column, hours_at_least: Column, hours: int, p: float) -> Column:
     """Aggregate: the demand value at ascending rank ceil(p * hours), idle hours 0.
 

@@ -8,15 +8,17 @@ to the window's hours.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import schemas
+from costlens.functions.billing import exact, hour_of
 from costlens.operators import demand as dm
 from costlens.operators import sizing
 from costlens.operators.joins import join_keys
+from costlens.session import materialize
 
 INSTANCE_OFFER_COLUMNS = (
     "offertermcode",
@@ -48,13 +50,15 @@ def _both_curves(fleet: DataFrame, keys) -> DataFrame:
     return sizing.demand_duration_curves(fleet, keys, {0: "instances", 1: "usage"})
 
 
-def _priced_groups(fleet: DataFrame, groups: DataFrame, offers: DataFrame, keys) -> DataFrame:
+def _priced_groups(
+    fleet: DataFrame, groups: DataFrame, offers: DataFrame, keys, columns=INSTANCE_OFFER_COLUMNS
+) -> DataFrame:
     """Each demand group with its resource ids and every offer for its SKU."""
     present = fleet.select(*keys).distinct()
     ids = dm.group_resource_ids(groups)
     ids = join_keys(ids, present, keys, "left_semi")
-    offer_side = offers.select("sku", *INSTANCE_OFFER_COLUMNS)
-    return ids.join(offer_side, "sku", "left").select(*keys, *INSTANCE_OFFER_COLUMNS, "resource_ids")
+    offer_side = offers.select("sku", *columns)
+    return ids.join(offer_side, "sku", "left").select(*keys, *columns, "resource_ids")
 
 
 def size_instance_offers(
@@ -109,6 +113,106 @@ def recommend_instances(
     )
 
 
+def busiest_payer(items: DataFrame, start: str, end: str) -> str | None:
+    """The payer with the most reservable usage rows in the window; the least id of equals."""
+    rows = dm.eligible_resource_rows(items, start, end).where(
+        F.col("line_item_usage_amount").isNotNull() & F.col("bill_payer_account_id").isNotNull()
+    )
+    counts = rows.groupBy("bill_payer_account_id").count()
+    top = counts.orderBy(F.col("count").desc(), "bill_payer_account_id").first()
+    return top and top[0]
+
+
+def recommend_instances_for_payer(
+    items: DataFrame,
+    offers: DataFrame,
+    start: str,
+    end: str,
+    payer: str | None = None,
+    scope: str = dm.REGIONAL,
+    rule: str = sizing.BREAKEVEN,
+) -> DataFrame:
+    """`recommend_instances` for one payer, with the hourly demand behind each quantity.
+
+    Without a `payer`, the busiest one of the window. `hourly_instances` holds
+    the running instances of every hour of the window in time order.
+    """
+    keys = list(dm.GROUP_KEYS)
+    payer = payer or busiest_payer(items, start, end) or ""  # no payer has an empty id
+    groups, fleet = dm.demand(items, start, end, scope, payer, reuse=True)
+    columns = [*INSTANCE_OFFER_COLUMNS[:4], "termtype", *INSTANCE_OFFER_COLUMNS[4:]]
+    priced = _priced_groups(fleet, groups, offers, keys, columns)
+    sized = size_instance_offers(fleet, priced, keys, window_hour_count(start, end), rule)
+    zones = groups.groupBy(*keys).agg(F.max("availability_zone").alias("availability_zone"))
+    series = dm.fill_hours(fleet.drop("usage"), keys, "instances", start, end)
+    in_order = F.array_sort(F.collect_list(F.struct("hour", "instances")))
+    hourly = series.groupBy(*keys).agg(in_order.getField("instances").alias("hourly_instances"))
+    return join_keys(join_keys(sized, zones, keys), hourly, keys).select(
+        *keys,
+        F.lit(scope).alias("scope"),
+        "availability_zone",
+        *columns,
+        "qty_by_instances",
+        "qty_by_usage",
+        "resource_ids",
+        "hourly_instances",
+    )
+
+
+def backtest_recommendations(
+    items: DataFrame, offers: DataFrame, start: str, windows: int = 12, hours: int = 240
+) -> DataFrame:
+    """What each window's recommended quantities would have saved in the window after it.
+
+    `windows` windows of `hours` hours follow one another from `start`. Each is
+    sized from its own usage alone; the purchase is then judged on the next
+    one, where idle hours and groups that are gone count as no demand. All
+    windows are built together, in one pass over the line items.
+    """
+    keys = list(dm.GROUP_KEYS)
+    begin = datetime.fromisoformat(start)
+    end = (begin + timedelta(hours=windows * hours)).isoformat(sep=" ")
+    elapsed = F.timestamp_diff(
+        "HOUR", F.to_timestamp_ntz(F.lit(start)), F.col("line_item_usage_start_date")
+    )
+    eligible = dm.eligible_resource_rows(items, start, end).withColumn(
+        "window", F.floor(elapsed / hours).cast("int")
+    )
+    fleet = dm.running_fleet(dm.assigned_hours(eligible, within=["window"]), within=["window"])
+    curves = materialize(
+        sizing.demand_duration_curve(fleet, ["window", *keys], "instances"), "window-curves"
+    )
+    terms = offers.where(F.col("breakevenpercentage").isNotNull()).select(
+        "sku", "offertermcode", "ondemandhourlycost", "breakevenpercentage"
+    )
+    share, rate = F.col("breakevenpercentage"), F.col("ondemandhourlycost")
+    best = sizing.quantity(F.col("level"), F.col("hours_at_least"), share, hours, sizing.BREAKEVEN)
+    offer = ["offertermcode", "ondemandhourlycost", "breakevenpercentage"]
+    bought = (
+        curves.where(F.col("window") < windows - 1)
+        .join(terms, "sku")
+        .groupBy("window", *keys, *offer)
+        .agg(best.alias("quantity"))
+    )
+    later = curves.withColumn("window", F.col("window") - 1)
+    covered = sizing.covered_hours(F.col("level"), F.col("hours"), F.col("quantity"))
+    judged = (
+        join_keys(bought, later, ["window", *keys], "left")
+        .groupBy("window", *keys, *offer, "quantity")
+        .agg(best.alias("hindsight_quantity"), covered.alias("covered_hours"))
+    )
+    first_hour = F.timestamp_add("HOUR", F.col("window") * hours, F.to_timestamp_ntz(F.lit(start)))
+    return judged.select(
+        first_hour.cast("date").alias("window_start"),
+        *keys,
+        "offertermcode",
+        "quantity",
+        "hindsight_quantity",
+        "covered_hours",
+        (rate * (F.col("covered_hours") - F.col("quantity") * share * hours)).alias("savings"),
+    )
+
+
 def breakeven_sensitivity(
     items: DataFrame, start: str, end: str, levels=None, payer=None
 ) -> DataFrame:
@@ -146,10 +250,9 @@ def recommendation_savings(
         *keys, "offertermcode", "ondemandhourlycost", "breakevenpercentage",
         F.col("qty_by_instances").alias("quantity"),
     )
-    covered = join_keys(plan, fleet.select(*keys, "instances"), keys).select(
-        *plan.columns, F.least(F.col("instances"), F.col("quantity")).alias("covered")
-    )
-    agg = covered.groupBy(*plan.columns).agg(F.sum("covered").alias("covered_hours"))
+    curve = sizing.demand_duration_curve(fleet, keys, "instances")
+    covered = sizing.covered_hours(F.col("level"), F.col("hours"), F.col("quantity"))
+    agg = join_keys(plan, curve, keys).groupBy(*plan.columns).agg(covered.alias("covered_hours"))
     rate = F.col("ondemandhourlycost")
     savings = rate * F.col("covered_hours") - F.col("quantity") * F.col(
         "breakevenpercentage"
@@ -158,7 +261,7 @@ def recommendation_savings(
         *keys,
         "offertermcode",
         "quantity",
-        F.col("covered_hours").cast("bigint"),
+        "covered_hours",
         savings.alias("savings"),
     )
 
@@ -168,32 +271,19 @@ def unpriced_usage_skus(
 ) -> DataFrame:
     """Reservable instance usage whose SKU has no reservation offer."""
     keys = list(dm.GROUP_KEYS)
-    eligible = dm.eligible_resource_rows(items, start, end, payer)
-    groups = dm.purchase_groups(dm.latest_resource_configuration(eligible))
-    fleet = dm.fleet_hourly_demand(dm.resource_hourly_usage(eligible), groups)
-    skus = offers.select("sku").distinct()
-    unpriced = (
-        fleet.where(F.col("service_code") != schemas.CAPACITY_SERVICE)
-        .join(skus, "sku", "left_anti")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("hours"), F.max("instances").alias("peak_instances"))
+    hours = dm.assigned_hours(dm.eligible_resource_rows(items, start, end, payer))
+    unpriced = hours.where(F.col("service_code") != schemas.CAPACITY_SERVICE).join(
+        offers.select("sku").distinct(), "sku", "left_anti"
     )
-    cost = (
-        eligible.select(
-            F.col("bill_payer_account_id").alias("payer_account_id"),
-            F.col("line_item_resource_id").alias("resource_id"),
-            "line_item_unblended_cost",
-        )
-        .join(groups, list(dm.RESOURCE_KEYS))
-        .groupBy(*keys)
-        .agg(F.sum(F.col("line_item_unblended_cost").cast("decimal(38,10)")).alias("cost"))
+    hourly = unpriced.groupBy(*keys, "hour").agg(
+        F.count_if(F.col("amounts") > 0).alias("instances"), F.sum("cost").alias("cost")
     )
-    return join_keys(unpriced, cost, keys, "left").select(
-        *keys,
-        "hours",
-        "peak_instances",
-        F.col("cost").cast("double").alias("cost"),
+    per_group = hourly.groupBy(*keys).agg(
+        F.count_if(F.col("instances") > 0).alias("hours"),
+        F.max("instances").alias("peak_instances"),
+        F.sum("cost").cast("double").alias("cost"),
     )
+    return per_group.where(F.col("hours") > 0)
 
 
 def approx_demand_percentiles(
@@ -305,17 +395,24 @@ def recommend_capacity(
     """
     keys = list(dm.CAPACITY_KEYS)
     hours = window_hour_count(start, end)
-    rows = dm.capacity_rows(items, start, end, account)
-    units = dm.capacity_hourly_units(rows)
-    # Per (group, sku, resource) first, with text values as hash keys; the
-    # group's greatest SKU and its id list then come from those few rows.
-    per_resource = rows.groupBy(
-        F.col("line_item_usage_account_id").alias("usage_account_id"),
-        F.col("product_region").alias("region"),
-        F.col("product_usage_type").alias("usage_type"),
-        F.col("product_sku").alias("sku"),
-        F.col("line_item_resource_id").alias("resource_id"),
-    ).agg(F.sum(F.col("line_item_usage_amount").cast("decimal(38,10)")).alias("total"))
+    # Per (group, sku, resource, hour) first, with text values as hash keys, and
+    # written once: units per hour, the group's greatest SKU and its id list
+    # all come from those rows.
+    resource_hours = materialize(
+        dm.capacity_rows(items, start, end, account)
+        .groupBy(
+            F.col("line_item_usage_account_id").alias("usage_account_id"),
+            F.col("product_region").alias("region"),
+            F.col("product_usage_type").alias("usage_type"),
+            F.col("product_sku").alias("sku"),
+            F.col("line_item_resource_id").alias("resource_id"),
+            hour_of("line_item_usage_start_date").alias("hour"),
+        )
+        .agg(F.sum(exact("line_item_usage_amount")).alias("units")),
+        "capacity-hours",
+    )
+    units = resource_hours.groupBy(*keys, "hour").agg(F.sum("units").alias("units"))
+    per_resource = resource_hours.groupBy(*keys, "sku", "resource_id").agg(F.sum("units").alias("total"))
     info = per_resource.groupBy(*keys).agg(
         F.max("sku").alias("sku"),
         F.array_sort(F.collect_set("resource_id")).alias("resource_ids"),

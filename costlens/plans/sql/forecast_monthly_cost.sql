@@ -1,32 +1,19 @@
 WITH monthly AS (
-  SELECT bill_payer_account_id AS payer_account_id, line_item_product_code AS product_code,
-         billing_period, CAST(sum(CAST(line_item_unblended_cost AS DECIMAL(38,10))) AS DOUBLE) AS cost
-  FROM line_items GROUP BY 1, 2, 3
+  SELECT bill_payer_account_id AS payer_account_id, line_item_product_code AS product_code, billing_period,
+         CAST(sum(CAST(line_item_unblended_cost AS DECIMAL(38,10))) AS DOUBLE) AS cost
+  FROM line_items WHERE billing_period IS NOT NULL GROUP BY 1, 2, 3
 ), latest AS (
-  SELECT max(billing_period) AS last_period FROM monthly
-), indexed AS (
-  SELECT m.*, (year(m.billing_period) * 12 + month(m.billing_period))
-              - (year(l.last_period) * 12 + month(l.last_period)) AS x, l.last_period
-  FROM monthly m, latest l
-), per_group AS (
-  SELECT payer_account_id, product_code, any_value(last_period) AS last_period,
-         min(x) AS first_x, min(cost) AS least, sum(cost) AS sy, sum(x * cost) AS sxy,
-         arg_max(cost, billing_period) AS last_cost, count(*) AS months_observed
-  FROM indexed GROUP BY 1, 2
-), series AS (
-  -- The series runs from the group's first month (x = first_x <= 0) to the
-  -- latest month (x = 0); months without rows are zero spend.
-  SELECT *, 1 - first_x AS n,
-         (SELECT sum(k) FROM range(first_x, 1) t(k)) AS sx,
-         (SELECT sum(k * k) FROM range(first_x, 1) t(k)) AS sxx
-  FROM per_group
-), fitted AS (
-  SELECT *, CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0.0 END AS slope
-  FROM series
+  SELECT max(billing_period) AS last_month FROM monthly
+), rates AS (
+  SELECT *, coalesce(cost, 0) / day(last_day(billing_period)) AS per_day,
+         datediff('month', billing_period, last_month) AS age,
+         billing_period = min(billing_period) OVER (PARTITION BY payer_account_id, product_code) AS is_first
+  FROM monthly, latest
 )
-SELECT payer_account_id, product_code, CAST(last_period + INTERVAL 1 MONTH AS DATE) AS forecast_month,
-       CAST(CASE WHEN least >= 0 THEN greatest((sy - slope * sx) / n + slope, 0)
-                 ELSE (sy - slope * sx) / n + slope END AS DOUBLE) AS forecast_cost,
-       CAST(slope AS DOUBLE) AS trend_per_month, last_cost, CAST(n AS BIGINT) AS months_in_series,
-       months_observed
-FROM fitted
+SELECT payer_account_id, product_code,
+       CAST(any_value(last_month) + INTERVAL 1 MONTH AS DATE) AS forecast_month,
+       sum(per_day * pow(0.1, age) * CASE WHEN is_first THEN 1.0 ELSE 0.9 END)
+         * day(last_day(any_value(last_month) + INTERVAL 1 MONTH)) AS forecast_cost,
+       arg_max(cost, billing_period) AS last_cost,
+       max(age) + 1 AS months_in_series, count(*) AS months_observed
+FROM rates GROUP BY 1, 2

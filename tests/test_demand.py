@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from builders import hour, line_items
 from costlens.operators import demand as dm
 from costlens.plans import recommend
+from costlens.plans.ingest import ingest_reports
+from costlens.sources import tables
 
 START, END = "2024-01-01", "2024-01-02"
 
@@ -158,3 +160,57 @@ def test_unpriced_usage_lists_skus_without_an_offer(spark):
     assert recommend.unpriced_usage_skus(items, offers, START, END).collect() == []
     (row,) = recommend.unpriced_usage_skus(items, offers.limit(0), START, END).collect()
     assert (row.hours, row.peak_instances, row.cost) == (24, 2, 30.0)
+
+
+def test_every_hour_of_the_window_is_filled(spark):
+    series = spark.createDataFrame([("a", hour(2), 5), ("a", hour(4), None), ("b", hour(0), 7)],
+                                   "g string, hour timestamp_ntz, n int")
+    out = dm.fill_hours(series, ["g"], "n", START, "2024-01-01 06:00:00").orderBy("g", "hour").collect()
+    assert [r.n for r in out] == [0, 0, 5, 0, 0, 0, 7, 0, 0, 0, 0, 0]
+    assert [r.hour for r in out] == [hour(h) for h in range(6)] * 2
+
+
+def test_busiest_payer_gets_its_recommendation_with_hourly_demand(spark):
+    items, offers = _steady_and_part_time(spark)
+    other = items.limit(3).withColumn("bill_payer_account_id", F.lit("000000000000"))
+    offers = offers.withColumn("termtype", F.lit("Reserved"))
+    found = recommend.recommend_instances_for_payer(items.unionByName(other), offers, START, END).collect()
+    assert {r.offertermcode: r.qty_by_instances for r in found} == {"half": 1, "fifth": 2}
+    for r in found:
+        assert r.payer_account_id == "000000000001" and r.availability_zone == "us-east-1a"
+        assert r.hourly_instances == [2] * 6 + [1] * 18
+    assert recommend.recommend_instances_for_payer(items.limit(0), offers, START, END).collect() == []
+
+
+def test_backtest_equals_sizing_each_window_alone(spark, small_dir):
+    items = ingest_reports(spark, small_dir)
+    offers = tables.read_table(spark, small_dir, tables.INSTANCE_OFFERS)
+    edges = ["2024-01-01", "2024-01-11", "2024-01-21", "2024-01-31"]
+    keys = dm.GROUP_KEYS
+    sized, running = [], []
+    for start, end in zip(edges, edges[1:]):
+        rows = recommend.recommend_instances(items, offers, start, end).where("breakevenpercentage is not null")
+        sized.append({(*[r[k] for k in keys], r.offertermcode): r for r in rows.collect()})
+        hourly = {}
+        for r in dm.demand(items, start, end)[1].collect():
+            hourly.setdefault(tuple(r[k] for k in keys), []).append(r.instances)
+        running.append(hourly)
+    expected = {}
+    for w in range(2):
+        for key, r in sized[w].items():
+            covered = sum(min(n, r.qty_by_instances) for n in running[w + 1].get(key[:-1], []))
+            later = sized[w + 1].get(key)
+            expected[edges[w], key] = (r.qty_by_instances, later.qty_by_instances if later else 0, covered)
+    found = recommend.backtest_recommendations(items, offers, edges[0], windows=3).collect()
+    assert len(found) == len(expected) > 0
+    for r in found:
+        key = (r.window_start.isoformat(), (*[r[k] for k in keys], r.offertermcode))
+        assert (r.quantity, r.hindsight_quantity, r.covered_hours) == expected[key]
+
+
+def test_backtest_judges_a_purchase_on_the_next_window(spark):
+    items, offers = _steady_and_part_time(spark)
+    found = recommend.backtest_recommendations(items, offers, START, windows=2, hours=12).collect()
+    by_offer = {r.offertermcode: r for r in found}
+    assert (by_offer["half"].quantity, by_offer["half"].hindsight_quantity, by_offer["half"].covered_hours) == (2, 1, 12)
+    assert abs(by_offer["half"].savings - 0.1 * (12 - 2 * 0.5 * 12)) < 1e-9

@@ -57,23 +57,33 @@ def test_savings_quartiles_are_near_their_ranks(spark, small_dir):
             assert any(abs(k - target) <= max(1, 0.01 * n) for k in ranks)
 
 
-def test_forecast_continues_a_linear_trend(spark):
-    rows = []
-    for m, cost in [(1, 10.0), (2, 20.0), (3, 30.0)]:
-        rows.append({"billing_period": date(2024, m, 1), "line_item_unblended_cost": cost,
-                     "bill_billing_period_start_date": datetime(2024, m, 1),
-                     "line_item_usage_start_date": datetime(2024, m, 2)})
-    rows.append({"billing_period": date(2024, 2, 1), "line_item_product_code": "AmazonS3",
-                 "line_item_unblended_cost": 6.0, "bill_billing_period_start_date": datetime(2024, 2, 1),
-                 "line_item_usage_start_date": datetime(2024, 2, 2)})
+def _monthly(product, *costs, kind="Usage"):
+    """One charge on the first day of each month from January on."""
+    return [{"billing_period": date(2024, m, 1), "line_item_unblended_cost": cost, "line_item_product_code": product,
+             "bill_billing_period_start_date": datetime(2024, m, 1), "line_item_line_item_type": kind,
+             "line_item_usage_start_date": datetime(2024, m, 1)} for m, cost in enumerate(costs, 1) if cost is not None]
+
+
+def test_forecast_smooths_daily_rates(spark):
+    rows = _monthly("AmazonEC2", 31.0, 29.0, 31.0) + _monthly("AmazonS3", None, 29.0)
+    rows += _monthly("AmazonRDS", 31.0, 58.0, 93.0)
     out = {r.product_code: r for r in forecast.forecast_monthly_cost(line_items(spark, rows)).collect()}
-    ec2 = out["AmazonEC2"]
-    assert ec2.forecast_month == date(2024, 4, 1) and abs(ec2.forecast_cost - 40.0) < 1e-9
-    s3 = out["AmazonS3"]  # 6 in February, nothing in March: the falling trend ends at zero
-    assert s3.months_in_series == 2 and s3.trend_per_month < 0 and s3.forecast_cost == 0
+    assert out["AmazonEC2"].forecast_month == date(2024, 4, 1)
+    expected = {"AmazonEC2": 1.0, "AmazonS3": 0.1, "AmazonRDS": 0.9 * 3 + 0.1 * (0.9 * 2 + 0.1 * 1)}
+    for product, per_day in expected.items():
+        assert abs(out[product].forecast_cost - 30 * per_day) < 1e-9
+    assert out["AmazonS3"].months_in_series == 2 and out["AmazonS3"].months_observed == 1
     assert forecast.forecast_monthly_cost(line_items(spark, [])).collect() == []
 
 
+def test_monthly_fee_is_flagged_when_it_changes_but_not_when_it_recurs(spark):
+    rows = [{"line_item_usage_start_date": datetime(2024, m, d), "line_item_unblended_cost": 10.0 + d % 2}
+            for m in range(1, 6) for d in range(1, 29)]
+    rows += _monthly("AmazonEC2", 300.0, 300.0, 310.0, 300.0, 900.0, kind="Fee")
+    out = forecast.daily_cost_anomalies(line_items(spark, rows)).where("is_anomaly and day(usage_date) = 1").collect()
+    assert [r.usage_date.month for r in out] == [5]
+
+
 def test_anomaly_flags_a_spike_after_steady_days(spark):
     rows = [{"line_item_usage_start_date": datetime(2024, 1, d), "line_item_unblended_cost": 10.0 + (d % 2)}
             for d in range(1, 21)]

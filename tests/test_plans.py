@@ -70,3 +70,19 @@ def test_reports_combine_before_every_shuffle(spark, small_dir, name):
         if "Exchange hashpartitioning" in line:
             child = lines[i + 1]
             assert ("HashAggregate" in child and "partial_" in child) or "WindowGroupLimit" in child, child
+
+
+def test_jobs_on_the_written_table_prune_its_folders(spark, small_dir, tmp_path):
+    target = str(tmp_path / "table")
+    sinks.write_line_items(ingest_reports(spark, small_dir), target)
+    table = sinks.read_line_items(spark, target)
+    df = jobs.cost_by_account_month(spark, small_dir, items=table, payer="100531238138", periods=["2024-01-01"])
+    assert "PartitionFilters: [isnotnull(bill_payer_account_id" in _plan(df)
+    assert {(r.payer_account_id, r.billing_period.month) for r in df.collect()} == {("100531238138", 1)}
+
+
+@pytest.mark.parametrize("name", ["capacity_hourly_demand", "unpriced_usage_skus", "daily_cost_anomalies"])
+def test_line_items_are_scanned_once(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    for table in ("cur_parquet", "cur_csv"):
+        assert plan.count(f"/{table}.parquet") == 1
