@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of the documents with their token ids and places in sequences of 1024 tokens."""
-    return pack_documents(docs, END_ID, capacity=1024)
+    return pack_documents(docs, END_ID, capacity=1024, keep_ids=True)
 
 
 STAGES = [
