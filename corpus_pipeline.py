@@ -26,16 +26,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of every group of near copies: the one with the smallest doc_id, null last."""
+    # Rows have numbers of their own, as several may share a doc_id or have none.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = materialize(near_duplicates(rows, key="_row").select("_row", "component_id"), "groups")
+    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")
+    first = (
+        groups.join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(F.min(order).alias("first"))
+        .select("first._row")
+    )
+    copies = groups.join(first, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    repeats = mix_sources(docs).where("repeats > 0").select("doc_id", "repeats")
-    taken = docs.join(repeats, "doc_id")
-    return taken.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+    taken = mix_sources(docs, keep_rows=True).where("repeats > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

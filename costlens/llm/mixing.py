@@ -124,6 +124,7 @@ def mix_sources(
     source: str = "source",
     weights: tuple[int, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
+    keep_rows: bool = False,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -132,18 +133,16 @@ def mix_sources(
     are taken; a document in more than one pass repeats. Which documents get
     the extra pass depends on their keys' hashes alone, so reruns agree. Rows
     with equal keys (also null) share their fate. Null texts have no words and
-    null sources form a source of their own. An empty table gives an empty
-    result.
+    null sources form a source of their own. With `keep_rows`, the whole row of
+    `docs` comes along as the struct `row`. An empty table gives an empty result.
     """
-    rows = materialize(
-        docs.select(
-            F.col(key).alias("key"),
-            F.col(source).alias("source"),
-            word_count(text).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS).alias("hash"),
-        ),
-        "sizes",
+    measured = (
+        F.col(key).alias("key"),
+        F.col(source).alias("source"),
+        word_count(text).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS).alias("hash"),
     )
+    rows = materialize(docs.select(*measured), "sizes")
     targets = materialize(
         source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats),
         "targets",
@@ -169,11 +168,14 @@ def mix_sources(
     plan = (
         targets.withColumn("passes", F.floor(ratio)).join(budgets, "turn").withColumnRenamed("source", "_source")
     )
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
+    # Measuring the documents again is cheaper than joining them to their sizes.
+    taken = docs.select(*measured, F.struct(*docs.columns).alias("row")) if keep_rows else rows
+    return taken.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
         F.col("key").alias(key),
         F.col("source").alias(source),
         "size",
         "source_size",
         "target",
         (F.col("passes") + (F.col("hash") < threshold).cast("long")).cast("int").alias("repeats"),
+        *(["row"] if keep_rows else []),
     )
