@@ -3,7 +3,9 @@
 The graph links every vector to near ones. It starts from blocks of vectors
 that lie close together along random directions. Each round of NN-descent then
 joins a vector's neighbours with each other, since a neighbour of a neighbour is
-likely to be a neighbour too, and keeps the nearest links.
+likely to be a neighbour too, and keeps the nearest links. Members of a
+neighbourhood that have met before are not compared again. Rounds go on until
+hardly any link changes, so their number follows the table and not a setting.
 
 Queries search the graph greedily: from the vectors they know to be near, they
 look at all neighbours of those they have not visited yet, and keep the nearest,
@@ -28,7 +30,8 @@ DEGREE = 20
 INCOMING = 12
 # Neighbours that each member of a neighbourhood is offered in a round.
 OFFERS = 8
-ROUNDS = 2
+# The graph is done when no more than this share of its neighbourhoods' members is new.
+SETTLED = 0.001
 # Random directions for the first graph, and vectors compared at a time.
 DIRECTIONS = 6
 BLOCK = 2048
@@ -99,8 +102,8 @@ def first_graph(vectors: DataFrame, size: int, degree: int, directions: int, see
     return _nearest(ordered.select("node", "vector").mapInArrow(compare, LINKS).where("node <> other"), degree)
 
 
-def descend(graph: DataFrame, vectors: DataFrame, degree: int, incoming: int, offers: int) -> DataFrame:
-    """One round of NN-descent: the members of each neighbourhood meet, the nearest links stay."""
+def neighbourhoods(graph: DataFrame, incoming: int, before: DataFrame | None = None) -> DataFrame:
+    """The members of every vector's neighbourhood: middle, node, and whether it is new since `before`."""
     back = graph.selectExpr("other AS node", "node AS other", "apart")
     members = (
         graph.select("node", "other")
@@ -108,12 +111,28 @@ def descend(graph: DataFrame, vectors: DataFrame, degree: int, incoming: int, of
         .distinct()
         .withColumnsRenamed({"node": "middle", "other": "node"})
     )
-    # A link is only worth offering if it beats the farthest one a member has.
-    farthest = graph.groupBy("node").agg(F.max("apart").alias("farthest"))
+    if before is None:
+        return members.withColumn("fresh", F.lit(True))
+    known = before.select("middle", "node", F.lit(False).alias("fresh"))
+    return members.join(known, ["middle", "node"], "left").select(
+        "middle", "node", F.coalesce("fresh", F.lit(True)).alias("fresh")
+    )
+
+
+def descend(
+    graph: DataFrame, members: DataFrame, vectors: DataFrame, degree: int, incoming: int, offers: int
+) -> DataFrame:
+    """One round of NN-descent: the members of each neighbourhood meet, the nearest links stay."""
+    # A link is only worth offering if it beats the farthest one a member has, or fills a gap.
+    farthest = graph.groupBy("node").agg(
+        F.when(F.count("*") < degree, float("inf")).otherwise(F.max("apart")).cast("float").alias("farthest")
+    )
     known = vectors.join(farthest, "node")
+    changed = members.where("fresh").select("middle").distinct()
     met = (
-        members.join(known, "node")
-        .select("middle", "node", "farthest", "vector")
+        members.join(changed, "middle", "left_semi")
+        .join(known, "node")
+        .select("middle", "node", "farthest", "fresh", "vector")
         .repartition("middle")
         .sortWithinPartitions("middle")
     )
@@ -134,7 +153,8 @@ def descend(graph: DataFrame, vectors: DataFrame, degree: int, incoming: int, of
 
     def offer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         middle, nodes, farthest = (batch.column(i).to_numpy() for i in range(3))
-        table = _matrix(batch.column(3), len(batch))
+        fresh = batch.column(3).to_numpy(zero_copy_only=False)
+        table = _matrix(batch.column(4), len(batch))
         groups, first, many = np.unique(middle, return_index=True, return_counts=True)
         for at in range(0, len(groups), 512):
             start, count = first[at : at + 512], many[at : at + 512]
@@ -145,6 +165,7 @@ def descend(graph: DataFrame, vectors: DataFrame, degree: int, incoming: int, of
             apart = _squares(table[place], table[place])
             apart[np.broadcast_to(void[:, None, :], apart.shape)] = np.inf
             apart[:, np.arange(width), np.arange(width)] = np.inf
+            apart[~(fresh[place][:, :, None] | fresh[place][:, None, :])] = np.inf
             best = np.argpartition(apart, offers, axis=2)[:, :, :offers]
             gap = np.take_along_axis(apart, best, 2)
             better = (gap < farthest[place][:, :, None]) & ~void[:, :, None]
@@ -156,13 +177,17 @@ def descend(graph: DataFrame, vectors: DataFrame, degree: int, incoming: int, of
 
 
 def build_graph(
-    vectors: DataFrame, size: int, degree: int = DEGREE, directions: int = DIRECTIONS, rounds: int = ROUNDS
+    vectors: DataFrame, size: int, degree: int = DEGREE, directions: int = DIRECTIONS, settled: float = SETTLED
 ) -> DataFrame:
     """Links (node, other, apart) from every vector to about its `degree` nearest."""
     graph = materialize(first_graph(vectors, size, degree, directions), "graph")
-    for _ in range(rounds):
-        graph = materialize(descend(graph, vectors, degree, INCOMING, OFFERS), "graph")
-    return graph
+    members = None
+    while True:
+        members = materialize(neighbourhoods(graph, INCOMING, members), "members")
+        fresh, everyone = members.agg(F.count_if("fresh"), F.count("*")).first()
+        if fresh <= settled * everyone:
+            return graph
+        graph = materialize(descend(graph, members, vectors, degree, INCOMING, OFFERS), "graph")
 
 
 def _score(pairs: DataFrame, vectors: DataFrame, chunk: QueryChunk) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.chat import render, rotate_perspectives
 from costlens.llm.extraction import extract_text
+from costlens.llm import neighbours
 from costlens.llm.neighbours import nearest_neighbours
 from costlens.llm.topk import top_k
 from costlens.llm.warc import CorruptRecord, archive_folder, encode_record, read_archives, read_records, write_archives
@@ -67,6 +68,18 @@ def test_neighbours_reach_most_of_the_nearest(vectors):
     assert set(found) == set(range(0, 700, 20))
 
 
+def test_graph_finds_neighbours_that_the_first_links_miss(spark, monkeypatch):
+    # Small blocks along two directions: nearly all true links are left to the rounds.
+    monkeypatch.setattr(neighbours, "BLOCK", 24)
+    table = np.random.default_rng(5).normal(size=(1500, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], "node long, vector array<float>")
+    found = {(r.node, r.other) for r in neighbours.build_graph(df, 8, directions=2).collect()}
+    apart = ((table[:, None] - table[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    best = np.argsort(apart, axis=1)[:, :10]
+    assert sum((i, int(j)) in found for i in range(1500) for j in best[i]) / best.size > 0.95
+
+
 def test_searches_over_nothing(vectors):
     none = vectors[0].limit(0)
     assert top_k(none, none).collect() == []
