@@ -59,7 +59,7 @@ def rotate_perspectives(
     text, and mask_starts and mask_ends, the spans to learn from. System turns
     set the scene for everyone and are nobody's perspective. A dialogue of more
     than `part_turns` turn numbers has several parts, each with those who speak
-    in it. Turns come in the order of their numbers, missing numbers first, ties
+    in it, and with all system turns before it. Turns come in the order of their numbers, missing numbers first, ties
     by speaker and text; rows that repeat each other count once. A missing
     speaker is `unknown`, a missing text is empty, and rows without a key form a
     dialogue of their own. Dialogues with nothing but system turns have no rows.
@@ -74,7 +74,14 @@ def rotate_perspectives(
             F.coalesce(text, F.lit("")).alias("text"),
         ).alias("turn"),
     ).distinct()
-    dialogues = rows.groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    # Only long dialogues have later parts, so this adds few rows.
+    later = rows.where("part > 0").select(F.col("key").alias("_key"), F.col("part").alias("_part")).distinct()
+    scene = (
+        rows.where(F.col("turn.speaker") == SYSTEM)
+        .join(later, F.col("key").eqNullSafe(F.col("_key")) & (F.col("part") < F.col("_part")))
+        .select("key", F.col("_part").alias("part"), "turn")
+    )
+    dialogues = rows.unionByName(scene).groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     kind = rows.schema["key"].dataType.simpleString()
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

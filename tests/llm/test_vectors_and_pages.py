@@ -162,6 +162,19 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert sorted((r.part, r.assistant) for r in parts) == [(0, "ann"), (1, "ann"), (1, "bo"), (2, "unknown")]
 
 
+def test_later_parts_keep_the_instructions(spark):
+    # A made-up dialogue whose instructions change on the way.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "a"), (1, 2, "bo", "b"), (1, 3, "system", "Be brief."),
+             (1, 4, "ann", "c"), (None, 0, "system", "No key."), (None, 2, "cy", "d")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = {(r.conv_id, r.part, r.assistant): r.text for r in rotate_perspectives(df, part_turns=2).collect()}
+    assert set(found) == {(1, 0, "ann"), (1, 1, "bo"), (1, 2, "ann"), (None, 1, "cy")}
+    scene = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    assert found[1, 1, "bo"].startswith(scene + "<|im_start|>assistant\nb")
+    assert found[1, 2, "ann"].startswith(scene + "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nc")
+    assert found[None, 1, "cy"].startswith("<|im_start|>system\nNo key.")
+
+
 def test_masks_count_code_points():
     text, starts, ends = render([("a", "🙂é"), ("b", "x")], "a")
     assert text[starts[0] : ends[0]] == "🙂é<|im_end|>"
