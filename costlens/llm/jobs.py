@@ -1,7 +1,7 @@
 """Jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
-They read the tables `documents`, `labels`, `embeddings`, `pages` and
-`conversations` whole, and run an operator of this package on them.
+They read the tables `documents`, `labels`, `embeddings`, `pages`, `benchmark`
+and `conversations` whole, and run an operator of this package on them.
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.alignment import align_tokenizers
 from costlens.llm.chat import rotate_perspectives
 from costlens.llm.extraction import extract_text
 from costlens.llm.mixing import mix_sources
 from costlens.llm.neighbours import nearest_neighbours
 from costlens.llm.packing import pack_documents
+from costlens.llm.resampling import resample
+from costlens.llm.secret_scan import LITERAL, scan_secrets
 from costlens.llm.simhash import near_duplicates
 from costlens.llm.token_counts import count_tokens
 from costlens.llm.topk import top_k
@@ -101,3 +104,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each known pattern."""
+
+    def places(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda x: x["kind"] == kind)
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(places(F.filter("secrets", lambda x: x["kind"] != LITERAL)), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the rank of those drawn for it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens align between two tokenizers."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"))

@@ -56,13 +56,15 @@ def tokenizer_file(path: str | None = None) -> str:
 class PretokenEncoder:
     """Splits texts into pre-tokens and encodes single pre-tokens.
 
-    Vocabularies that are not plain byte-level BPE are never split: their texts
+    Special strings inside a text are single tokens, as the library's default has
+    it, or with `special` false plain text like any other. Vocabularies that are not plain byte-level BPE are never split: their texts
     come out whole, which keeps every count and id the library's own.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, special: bool = True):
         path = tokenizer_file(path)
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
@@ -76,11 +78,10 @@ class PretokenEncoder:
             and not spec.get("normalizer")
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
         )
-        # Special strings inside a text are single tokens, as the library's
-        # default has it; nothing around them merges with them.
+        # Nothing around a special string merges with it.
         self.special = (
             regex.compile("(" + "|".join(regex.escape(t["content"]) for t in added) + ")")
-            if added
+            if added and special
             else None
         )
 
@@ -125,14 +126,14 @@ class PretokenCache(dict):
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(path: str) -> PretokenEncoder:
-    return PretokenEncoder(path)
+def worker_encoder(path: str, special: bool = True) -> PretokenEncoder:
+    return PretokenEncoder(path, special)
 
 
 @lru_cache(maxsize=2)
-def worker_ids(path: str) -> PretokenCache:
+def worker_ids(path: str, special: bool = True) -> PretokenCache:
     """Pre-token to its ids, as little-endian unsigned 32-bit numbers."""
-    encoder = worker_encoder(path)
+    encoder = worker_encoder(path, special)
     return PretokenCache(lambda piece: little_endian(encoder.ids(piece)))
 
 
