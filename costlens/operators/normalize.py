@@ -10,9 +10,12 @@ conversion is one projection, so it fuses with the scan.
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens import schemas
 from costlens.functions import parse
@@ -95,6 +98,28 @@ def normalize_report(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.selectExpr(*names, f"{period} AS billing_period", *extra[: len(keep)])
 
 
+def may_be_billed_in(raw: DataFrame, periods: list[date]) -> Column:
+    """Whether a raw row may belong to one of the billing months `periods`.
+
+    It reads raw columns as they are stored, so that the scan can skip the rest;
+    `normalize_report` decides which month a row belongs to.
+    """
+    start = column_mapping(raw.columns).get("bill_billing_period_start_date")
+    folder = schemas.FOLDER_FALLBACKS["billing_period"]
+    found = []
+    if folder in raw.columns:
+        found.append(F.col(folder).isin(periods))
+    if start is not None and isinstance(raw.schema[start].dataType, T.StringType):
+        text = F.col(start)
+        found += [text.startswith(" "), *(text.startswith(period.isoformat()) for period in periods)]
+    elif start is not None:
+        kind = raw.schema[start].dataType
+        for period in periods:
+            after = F.lit(period + timedelta(days=1)).cast(kind)
+            found.append((F.col(start) >= F.lit(period).cast(kind)) & (F.col(start) < after))
+    return reduce(Column.__or__, found) if found else F.lit(True)
+
+
 def cast_failure_counts(raw: DataFrame, table_name: str) -> DataFrame:
     """Per canonical column parsed from text: non-blank values and failures.
 

@@ -90,16 +90,31 @@ def cost_by_service(items: DataFrame, start=None, end=None, payer=None) -> DataF
     )
 
 
-def _transfer(items: DataFrame) -> DataFrame:
-    return items.where(F.col("product_product_family") == "Data Transfer")
+def _transfers() -> Column:
+    return F.col("product_product_family") == "Data Transfer"
+
+
+def external_transfers() -> Column:
+    """Line items of data sent to the internet."""
+    return _transfers() & (F.col("product_to_location") == "External")
+
+
+def inter_region_transfers() -> Column:
+    """Line items of data sent between two known, different regions."""
+    frm, to = F.col("product_from_location"), F.col("product_to_location")
+    return _transfers() & (frm != to) & (frm != "External") & (to != "External")
+
+
+def has_vcpus() -> Column:
+    return F.col("product_vcpu").isNotNull() & (F.col("product_vcpu") != 0)
 
 
 def external_transfer_cost(items: DataFrame, payer=None, periods=None) -> DataFrame:
     """Internet egress cost per payer, month, service and source location."""
-    scoped = scope_line_items(_transfer(items), payer=payer, periods=periods)
+    scoped = scope_line_items(items, payer=payer, periods=periods)
     keys = ["payer_account_id", "billing_period", "service", "region"]
     out = (
-        scoped.where(F.col("product_to_location") == "External")
+        scoped.where(external_transfers())
         .groupBy(
             _payer(),
             "billing_period",
@@ -113,14 +128,7 @@ def external_transfer_cost(items: DataFrame, payer=None, periods=None) -> DataFr
 
 def inter_region_routes(items: DataFrame, start=None, end=None, payer=None) -> DataFrame:
     """Transfer rows between two known, different regions (directional)."""
-    frm, to = F.col("product_from_location"), F.col("product_to_location")
-    return scope_line_items(_transfer(items), payer=payer, start=start, end=end).where(
-        frm.isNotNull()
-        & to.isNotNull()
-        & (frm != to)
-        & (frm != "External")
-        & (to != "External")
-    )
+    return scope_line_items(items, payer=payer, start=start, end=end).where(inter_region_transfers())
 
 
 def inter_region_transfer_cost(items: DataFrame, start=None, end=None, payer=None) -> DataFrame:
@@ -145,9 +153,7 @@ def vcpu_by_region(items: DataFrame, payer=None, periods=None) -> DataFrame:
     Each resource counts once at its greatest vCPU; rows without a resource id
     in a group act as one resource. Not time-weighted.
     """
-    scoped = scope_line_items(items, payer=payer, periods=periods).where(
-        F.col("product_vcpu").isNotNull() & (F.col("product_vcpu") != 0)
-    )
+    scoped = scope_line_items(items, payer=payer, periods=periods).where(has_vcpus())
     per_resource = scoped.groupBy(
         "bill_payer_account_id",
         "billing_period",

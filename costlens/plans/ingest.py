@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from costlens.operators.deliveries import latest_delivery
 from costlens.operators.joins import join_keys
-from costlens.operators.normalize import normalize_report
+from costlens.operators.normalize import may_be_billed_in, normalize_report
 from costlens.session import materialize
 from costlens.sources import tables
-from costlens.sources.sinks import MONTH_KEYS, replace_billing_periods
+from costlens.sources.months import MONTH_KEYS, Store
+from costlens.sources.sinks import finish_reload, replace_billing_periods
 
 # Identifies one cumulative delivery of a month.
 DELIVERY_COLUMN = "delivery_id"
@@ -27,10 +28,14 @@ def report_line_items(
 ) -> DataFrame:
     """Canonical line items of a raw report, newest delivery of each month only.
 
-    With `months` (payer and billing period), only these are looked at. A raw
-    report without a delivery column is taken to hold one delivery.
+    With `months` (payer and billing period), only these are looked at, and the
+    scan skips other billing months. A raw report without a delivery column is
+    taken to hold one delivery.
     """
     keep = (version,) if version in raw.columns else ()
+    if months is not None:
+        periods = [row.billing_period for row in months.select("billing_period").distinct().collect()]
+        raw = raw.where(may_be_billed_in(raw, periods))
     items = normalize_report(raw, keep=keep)
     if months is not None:
         items = join_keys(items, months, MONTH_KEYS, "left_semi")
@@ -91,18 +96,11 @@ def file_versions(notices: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """File versions loaded by earlier runs; empty before the first run."""
-    if not _exists(spark, ledger):
+    if not Store(spark, ledger).exists(ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_changed_files(
     spark: SparkSession,
     notices: DataFrame,
@@ -110,17 +108,21 @@ def ingest_changed_files(
     target: str,
     ledger: str,
     run: int,
+    totals: str | None = None,
 ) -> DataFrame:
     """Reload only the months that have file versions the ledger has not seen.
 
     `reports` maps a report layout (`parquet`, `csv`) to its raw report. Each
     affected month is re-read whole, from its newest delivery in every layout,
-    and replaces the month in the line-item table at `target`. Without a new
-    version the reports are not read at all. The new versions are appended to
-    the ledger only after every month was replaced, so a failed run is redone
-    in full by the next one. Returns the reloaded months with their count of
-    new versions, already computed (the ledger write does not change it).
+    and replaces the month in the line-item table at `target` (and its report
+    totals, if `totals` names their folder). Without a new version the reports are
+    not read at all; a reload that was stopped is finished either way. The new
+    versions are appended to the ledger only after every month was replaced, so a
+    failed run is redone in full by the next one. Returns the reloaded months with
+    their count of new versions, already computed (the ledger write does not
+    change it).
     """
+    finish_reload(spark, target, totals)
     # The unseen versions are written out before anything else is, so the
     # ledger append below cannot re-read a ledger that already holds them.
     seen = read_ledger(spark, ledger).select("object_key", "etag")
@@ -141,7 +143,7 @@ def ingest_changed_files(
     for raw in reports.values():
         part = report_line_items(raw, months=changed)
         items = part if items is None else items.unionByName(part)
-    replace_billing_periods(items, target)
+    replace_billing_periods(items, target, totals)
     result = materialize(result, "reloaded-months")
     new.select(
         "object_key", "etag", "payer_account_id", "billing_period", "report_layout",
@@ -150,11 +152,11 @@ def ingest_changed_files(
     return result
 
 
-def ingest_report(raw: DataFrame, target: str) -> DataFrame:
+def ingest_report(raw: DataFrame, target: str, totals: str | None = None) -> DataFrame:
     """Load a raw report of either layout into the line-item table at `target`.
 
     Each (payer, billing month) in the report is replaced whole by its newest
     delivery, so loading the same report twice leaves the same table.
     Returns the replaced months.
     """
-    return replace_billing_periods(report_line_items(raw), target)
+    return replace_billing_periods(report_line_items(raw), target, totals)
