@@ -23,14 +23,17 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.pretokens import tokenizer_file, worker_encoder, worker_ids
+from costlens.llm.pretokens import PretokenCache, PretokenEncoder, little_endian, tokenizer_file
 from costlens.session import materialize
 
 PIECES_NAME = "piece_bpe_32k.model"
 # Ids per vocabulary: a pair of ids is one number, a * ID_SPACE + b.
 ID_SPACE = 1 << 20
-# Bytes of text that are aligned together.
-BLOCK_BYTES = 1 << 20
+# What stands before an id in the groups `a,a|b,b;a|b`: a new group, the same side, the other side.
+MARKS = ";,|"
+# Characters of text that are aligned together. As a text has one at least, they
+# bound the texts too, which are numbered in the bits above a pair's.
+BLOCK_CHARS = 1 << 20
 # Pairs of ids in the broadcast table, 17 bytes each; the others are joined.
 TABLE_PAIRS = 500_000
 # Texts held by more than this share of all rows are fewer than its inverse.
@@ -49,50 +52,47 @@ def byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
-class TokenBytes:
-    """The bytes of every token of a vocabulary, for whole lists of ids."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.lengths = np.array([len(token) for token in tokens], np.int64)
-
-    def join(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
-
 class TokenizerPair:
     """A byte-level tokenizer and a sentence-piece one, with the bytes of their tokens."""
 
     def __init__(self, bytes_path: str, pieces_path: str):
-        self.encoder, self.cache = worker_encoder(bytes_path, False), worker_ids(bytes_path, False)
+        self.encoder = PretokenEncoder(bytes_path, special=False)
+        self.cache = PretokenCache(self._checked_ids)
         with open(bytes_path, encoding="utf-8") as file:
             spec = json.load(file)
         byte = byte_of_character()
         special = {token["content"] for token in spec.get("added_tokens") or []}
-        tokens = dict.fromkeys(range(self.encoder.tokenizer.get_vocab_size()), b"")
+        self.left = [b""] * self.encoder.tokenizer.get_vocab_size()
         for token, i in self.encoder.tokenizer.get_vocab().items():
-            tokens[i] = token.encode() if token in special else bytes(byte[c] for c in token)
-        self.left = TokenBytes([tokens[i] for i in range(len(tokens))])
+            self.left[i] = token.encode() if token in special else bytes(byte[c] for c in token)
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.right = TokenBytes(
-            [
-                bytes([int(self.pieces.id_to_piece(i)[3:5], 16)])
-                if self.pieces.is_byte(i)
-                else self.pieces.id_to_piece(i).replace("\u2581", " ").encode()
-                for i in range(self.pieces.get_piece_size())
-            ]
-        )
+        self.right = [
+            bytes([int(self.pieces.id_to_piece(i)[3:5], 16)])
+            if self.pieces.is_byte(i)
+            else self.pieces.id_to_piece(i).replace("\u2581", " ").encode()
+            for i in range(self.pieces.get_piece_size())
+        ]
+        self.left_lengths, self.right_lengths = (np.array(list(map(len, side))) for side in (self.left, self.right))
+        # Every id with each of the marks that may stand before it.
+        self.size = max(len(self.left), len(self.right))
+        self.marked = [f"{mark}{i}" for mark in MARKS for i in range(self.size)]
+
+    def _checked_ids(self, piece: str) -> bytes | None:
+        """The ids of a pre-token; None if they don't hold its bytes."""
+        ids = self.encoder.ids(piece)
+        return little_endian(ids) if b"".join(map(self.left.__getitem__, ids)) == piece.encode() else None
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids of `text` after a space; None if either loses or changes a byte."""
         if not text:
             return None
         spaced = " " + text
-        a = np.frombuffer(b"".join(map(self.cache.__getitem__, self.encoder.split(spaced))), "<u4").astype(np.int64)
-        b = np.array(self.pieces.encode(text), np.int64)
-        whole = spaced.encode()
-        return (a, b) if self.left.join(a) == whole and self.right.join(b) == whole else None
+        a = list(map(self.cache.__getitem__, self.encoder.split(spaced)))
+        b = self.pieces.encode(text)
+        if None in a or b"".join(map(self.right.__getitem__, b)) != spaced.encode():
+            return None
+        return np.frombuffer(b"".join(a), "<u4").astype(np.int64), np.array(b, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -120,20 +120,17 @@ def align(texts: list[tuple[np.ndarray, np.ndarray]], pair: TokenizerPair) -> It
     if not texts:
         return
     a, b = (np.concatenate([ids[side] for ids in texts]) for side in (0, 1))
-    ends_a, ends_b = np.cumsum(pair.left.lengths[a]), np.cumsum(pair.right.lengths[b])
-    common = np.intersect1d(ends_a, ends_b)
+    ends_a, ends_b = np.cumsum(pair.left_lengths[a]), np.cumsum(pair.right_lengths[b])
+    common = ends_a[ends_b[np.minimum(np.searchsorted(ends_b, ends_a), len(ends_b) - 1)] == ends_a]
     group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
-    last = np.searchsorted(common, ends_a[np.cumsum([len(ids[0]) for ids in texts]) - 1]) + 1
+    last = np.searchsorted(common, ends_a[np.cumsum([len(ids[0]) for ids in texts]) - 1])
 
-    # The groups as text: `a,a|b,b;a|b`. Every id brings the mark before it.
+    # The groups as text: every id brings the mark before it.
     first_a, first_b = np.r_[True, group_a[1:] != group_a[:-1]], np.r_[True, group_b[1:] != group_b[:-1]]
-    marked = [""] * (len(a) + len(b))
     count_a, count_b = (np.bincount(group, minlength=len(common)) for group in (group_a, group_b))
-    place_a = np.arange(len(a)) + (np.cumsum(count_b) - count_b)[group_a]
-    place_b = np.arange(len(b)) + np.cumsum(count_a)[group_b]
-    for places, ids, firsts, mark in ((place_a, a, first_a, ";"), (place_b, b, first_b, "|")):
-        for place, i, first in zip(places.tolist(), ids.tolist(), firsts.tolist(), strict=True):
-            marked[place] = f"{mark if first else ','}{i}"
+    written = np.empty(len(a) + len(b), np.int64)
+    written[np.arange(len(a)) + (np.cumsum(count_b) - count_b)[group_a]] = a + pair.size * np.where(first_a, 0, 1)
+    written[np.arange(len(b)) + np.cumsum(count_a)[group_b]] = b + pair.size * np.where(first_b, 2, 1)
 
     # A group links each of its ids with each of the other side's, as often as both occur.
     keys_a, many_a = _counted(group_a * ID_SPACE + a)
@@ -142,16 +139,19 @@ def align(texts: list[tuple[np.ndarray, np.ndarray]], pair: TokenizerPair) -> It
     width = np.diff(start_b)[keys_a // ID_SPACE]
     row_a = np.repeat(np.arange(len(keys_a)), width)
     row_b = np.arange(len(row_a)) - np.repeat(np.cumsum(width) - width, width) + start_b[keys_a // ID_SPACE][row_a]
-    group, pairs = keys_a[row_a] // ID_SPACE, (keys_a[row_a] % ID_SPACE) * ID_SPACE + keys_b[row_b] % ID_SPACE
-    links = many_a[row_a] * many_b[row_b]
+    text = np.searchsorted(last, keys_a[row_a] // ID_SPACE)
+    linked = (text * ID_SPACE + keys_a[row_a] % ID_SPACE) * ID_SPACE + keys_b[row_b] % ID_SPACE
+    linked, often = _counted(linked, many_a[row_a] * many_b[row_b])
+    rows = np.searchsorted(linked, np.arange(len(texts) + 1) * ID_SPACE**2)
+    linked %= ID_SPACE**2
 
-    begin = at = from_row = 0
-    for ids, end in zip(texts, last.tolist(), strict=True):
-        until, to_row = at + len(ids[0]) + len(ids[1]), int(np.searchsorted(group, end))
-        digest = hashlib.sha256("".join(marked[at:until])[1:].encode()).hexdigest()
-        found, often = _counted(pairs[from_row:to_row], links[from_row:to_row])
-        yield end - begin, int(often.sum()), digest, found, often
-        begin, at, from_row = end, until, to_row
+    begin = at = 0
+    for (left, right), end, row, next_row in zip(texts, (last + 1).tolist(), rows, rows[1:], strict=False):
+        until = at + len(left) + len(right)
+        groups = "".join(map(pair.marked.__getitem__, written[at:until].tolist()))[1:]
+        digest = hashlib.sha256(groups.encode()).hexdigest()
+        yield end - begin, int(often[row:next_row].sum()), digest, linked[row:next_row], often[row:next_row]
+        begin, at = end, until
 
 
 ALIGNED = (
@@ -172,7 +172,7 @@ def align_texts(texts: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
                 if ids is not None:
                     held.append((digest, copies, ids))
                     size += len(text)
-                if size >= BLOCK_BYTES:
+                if size >= BLOCK_CHARS:
                     yield block(held, pair)
                     held, size = [], 0
         if held:
