@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from costlens.llm.ranking import number_rows
 from costlens.session import materialize
 
 # Lower-case letters, digits and everything beyond ASCII.
@@ -33,8 +34,6 @@ PERCENT = 5
 # Documents with fewer words are never drawn.
 LEAST_WORDS = 20
 SEED = 42
-# Bits of a row's number that count rows inside a partition.
-PLACE_BITS = 33
 
 
 def word_splitter() -> Split:
@@ -120,32 +119,6 @@ def gumbel_noise(key: str, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log(uniform)))
 
 
-def rank_from_top(rows: DataFrame, ranked: str, score: str, key: str, percent: int) -> DataFrame:
-    """`rows` with `rank` (1, 2, 3...) for the top `percent` of those where `ranked` holds.
-
-    The rows are dealt out by score ranges and numbered inside each; only the
-    number of rows in each range is added up, so no task sees them all.
-    """
-    order = [F.desc(ranked), F.desc(score), F.asc_nulls_last(key)]
-    placed = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()),
-        "ranges",
-    )
-    part = F.shiftright("_row", PLACE_BITS)
-    before, offsets = 0, []
-    for at, many in placed.where(ranked).groupBy(part.alias("part")).count().orderBy("part").collect():
-        offsets.append((at, before))
-        before += many
-    starts = rows.sparkSession.createDataFrame(offsets, "_part long, _before long")
-    rank = F.col("_before") + F.col("_row").bitwiseAND((1 << PLACE_BITS) - 1) + 1
-    return (
-        placed.withColumn("_part", part)
-        .join(F.broadcast(starts), "_part", "left")
-        .withColumn("rank", F.when(F.col(ranked) & (rank <= before * percent // 100), rank))
-        .drop("_row", "_part", "_before")
-    )
-
-
 def resample(
     docs: DataFrame,
     target: DataFrame,
@@ -190,6 +163,12 @@ def resample(
         weigh, f"key {kind}, long_enough boolean, n_features long, weight long"
     )
     scored = weighed.withColumn("score", F.col("weight") + gumbel_noise("key", seed))
-    return rank_from_top(scored, "long_enough", "score", "key", percent).select(
-        F.col("key").alias(key), "n_features", "weight", "score", "rank"
+    drawn = features.where(F.col("n_words") >= least_words).count() * percent // 100
+    placed = number_rows(scored, F.desc("long_enough"), F.desc("score"), F.asc_nulls_last("key"))
+    return placed.select(
+        F.col("key").alias(key),
+        "n_features",
+        "weight",
+        "score",
+        F.when(F.col("place") < drawn, F.col("place") + 1).alias("rank"),
     )

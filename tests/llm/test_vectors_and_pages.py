@@ -68,12 +68,26 @@ def test_neighbours_reach_most_of_the_nearest(vectors):
     assert set(found) == set(range(0, 700, 20))
 
 
+def test_few_vectors_in_many_partitions_find_all_others(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(8)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(40)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        found = nearest_neighbours(df, F.lit(True), k=10).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in range(8) for b in range(8) if a != b}
+
+
 def test_graph_finds_neighbours_that_the_first_links_miss(spark, monkeypatch):
     # Small blocks along two directions: nearly all true links are left to the rounds.
     monkeypatch.setattr(neighbours, "BLOCK", 24)
     table = np.random.default_rng(5).normal(size=(1500, 8)).astype(np.float32)
     df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], "node long, vector array<float>")
-    found = {(r.node, r.other) for r in neighbours.build_graph(df, 8, directions=2).collect()}
+    graph = neighbours.build_graph(df, 8, directions=2).collect()
+    found = {(r.node, other) for r in graph for other in r.others}
     apart = ((table[:, None] - table[None]) ** 2).sum(axis=2)
     np.fill_diagonal(apart, np.inf)
     best = np.argsort(apart, axis=1)[:, :10]
