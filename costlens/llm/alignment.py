@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.copies import join_copies
 from costlens.llm.pretokens import PretokenCache, PretokenEncoder, little_endian, tokenizer_file
 from costlens.session import materialize
 
@@ -36,8 +37,6 @@ MARKS = ";,|"
 BLOCK_CHARS = 1 << 20
 # Pairs of ids in the broadcast table, 17 bytes each; the others are joined.
 TABLE_PAIRS = 500_000
-# Texts held by more than this share of all rows are fewer than its inverse.
-HOT_SHARE = 0.001
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -314,12 +313,7 @@ def align_tokenizers(
     measured = materialize(
         aligned.join(links, "digest").select("digest", "copies", *MEASURES, "groups_sha256"), "measures"
     )
-    # Rows of very common texts would all meet in one task, but such texts are few: they are broadcast.
-    hot = measured.where(F.col("copies") > F.lit(HOT_SHARE * rows.count())).drop("copies")
-    common = rows.join(F.broadcast(hot), "digest", "left")
-    found = common.where("n_a IS NOT NULL").unionByName(
-        common.where("n_a IS NULL").select("key", "digest").join(measured.drop("copies"), "digest", "left")
-    )
+    found = join_copies(rows, measured, rows.count())
     return found.select(
         F.col("key").alias(key),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in MEASURES),

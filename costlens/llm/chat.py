@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN = "unknown"
-# Longer dialogues are rendered in parts, so that a row stays of bounded size.
-PART_TURNS = 1000
 
 
 def render(turns: list[tuple[str | None, str | None]], assistant: str) -> tuple[str, list[int], list[int]]:
@@ -31,7 +29,7 @@ def render(turns: list[tuple[str | None, str | None]], assistant: str) -> tuple[
     parts, starts, ends, length = [], [], [], 0
     for speaker, text in turns:
         speaker = speaker or UNKNOWN
-        role = speaker if speaker == SYSTEM else "assistant" if speaker == assistant else f"user name={_plain(speaker)}"
+        role = speaker if speaker == SYSTEM else "assistant" if speaker == assistant else f"user name={_plain(' '.join(speaker.split()))}"
         head, said = f"{START}{role}\n", _plain(text or "") + END
         if speaker == assistant:
             starts.append(length + len(head))
@@ -51,23 +49,25 @@ def rotate_perspectives(
     turn: str = "turn",
     speaker: str = "role",
     text: str = "text",
-    part_turns: int = PART_TURNS,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Each dialogue once for every participant.
 
     Returns the key, part (from 0), assistant (the speaker who takes that role),
     text, and mask_starts and mask_ends, the spans to learn from. System turns
-    set the scene for everyone and are nobody's perspective. A dialogue of more
-    than `part_turns` turn numbers has several parts, each with those who speak
-    in it, and with all system turns before it. Turns come in the order of their numbers, missing numbers first, ties
-    by speaker and text; rows that repeat each other count once. A missing
-    speaker is `unknown`, a missing text is empty, and rows without a key form a
-    dialogue of their own. Dialogues with nothing but system turns have no rows.
+    set the scene for everyone and are nobody's perspective. Dialogues are
+    rendered whole; with `part_turns`, those with more turn numbers have several
+    parts, each with those who speak in it, and with all system turns before it.
+    Turns come in the order of their numbers, missing numbers first, ties by
+    speaker and text; rows that repeat each other count once. A missing speaker is
+    `unknown`, a missing text is empty, and rows without a key form a dialogue of
+    their own. Dialogues with nothing but system turns have no rows.
     """
     number = F.coalesce(F.col(turn).cast("long"), F.lit(0))
+    part = F.lit(0) if part_turns is None else F.floor(number / part_turns)
     rows = turns.select(
         F.col(key).alias("key"),
-        F.floor(number / part_turns).cast("long").alias("part"),
+        part.cast("long").alias("part"),
         F.struct(
             F.col(turn).alias("turn"),
             F.coalesce(F.nullif(F.col(speaker), F.lit("")), F.lit(UNKNOWN)).alias("speaker"),

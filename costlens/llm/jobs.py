@@ -20,12 +20,14 @@ from costlens.llm.secret_scan import LITERAL, scan_secrets
 from costlens.llm.simhash import near_duplicates
 from costlens.llm.token_counts import count_tokens
 from costlens.llm.topk import top_k
-from costlens.llm.toxicity import fit_toxicity, score_toxicity
+from costlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from costlens.llm.warc import archive_folder, read_archives, write_archives
 from costlens.sources.tables import read_table
 
 # The token that ends a document in a packed sequence.
 END_ID = 2
+# The score from which on a text counts as toxic.
+TOXIC = 0.5
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -33,18 +35,18 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def toxicity_of(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, held_out, score and predicted for `docs`, by a classifier fitted to the others' labels."""
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel | None:
+    """A classifier fitted to the labels of `docs` that are not held out."""
     labels = read_table(spark, data_dir, "labels")
-    model = fit_toxicity(docs.where(~held_out()), labels.where(~held_out()))
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    return fit_toxicity(docs.where(~held_out()), labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, from 0 to 1."""
-    return toxicity_of(spark, read_table(spark, data_dir, "documents"), data_dir)
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,16 +199,21 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most `distance`
     bits; component_id is the smallest key that links lead to, the document's
     own included. Keys are whole numbers. Null and empty texts have fingerprint
-    0 and are linked like any other. Rows with a null key belong to the
-    component of their fingerprint, null if no row with a key has it.
+    0 and are linked like any other. Rows with a null key link others too; the
+    component_id is null where no row of a component has a key.
     """
     hashed = materialize(
         fingerprints(docs, text, key, words).withColumnRenamed(key, "_key"), "fingerprints"
     )
-    # Copies share a fingerprint: from here on it is one node, its smallest key.
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("_key").cast("long").alias("node")), "nodes")
-    components = connected_components(near_links(distinct.where("node IS NOT NULL"), distance))
-    classes = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    # Copies share a fingerprint, which is a node of its own, with or without a key.
+    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("_key").cast("long").alias("least")), "nodes")
+    links = near_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), distance)
+    rooted = materialize(
+        distinct.withColumnRenamed("fingerprint", "node")
+        .join(connected_components(links), "node", "left")
+        .select("node", "least", F.coalesce("component", "node").alias("root")),
+        "components",
     )
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    classes = rooted.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
     return hashed.join(classes, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")

@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.pretokens import PretokenEncoder, tokenizer_file, worker_encoder, worker_lengths
+from costlens.llm.pretokens import tokenizer_file, worker_encoder, worker_lengths
 
 # Entries of the broadcast table: about 2 MB at usual word lengths.
 TABLE_ENTRIES = 50_000
-# Texts, and characters of each, that the frequent pre-tokens are taken from.
+# About so many texts are the sample that the frequent pre-tokens are taken from.
 SAMPLE_TEXTS = 2_000
-SAMPLE_CHARS = 20_000
 # Longer pre-tokens are not frequent, and leaving them out bounds the table.
 TABLE_CHARS = 32
 
@@ -40,13 +39,27 @@ class TwoTiers(dict):
 def frequent_pretokens(
     docs: DataFrame, text: str = "text", path: str | None = None, entries: int = TABLE_ENTRIES
 ) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens in a bounded sample of texts."""
-    encoder = PretokenEncoder(path)
-    sample = docs.select(F.substring(text, 1, SAMPLE_CHARS)).limit(SAMPLE_TEXTS)
-    seen: Counter[str] = Counter()
-    for (value,) in sample.toLocalIterator():
-        seen.update(p for p in encoder.split(value or "") if len(p) <= TABLE_CHARS)
-    return {piece: len(encoder.ids(piece)) for piece, _ in seen.most_common(entries)}
+    """Token counts of the most frequent pre-tokens in a random sample of whole texts.
+
+    The sample is spread over the table; tasks count its pre-tokens, and only the
+    `entries` most frequent ones reach the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen = worker_encoder(tokenizer_file(path)), Counter()
+        for batch in batches:
+            for value in batch.column(0):
+                seen.update(p for p in encoder.split(value.as_py() or "") if len(p) <= TABLE_CHARS)
+        tokens = [len(encoder.ids(piece)) for piece in seen]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.string()), pa.array(tokens, pa.int64()), pa.array(seen.values(), pa.int64())],
+            names=["piece", "tokens", "many"],
+        )
+
+    share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
+    counted = docs.select(text).sample(share, seed=7).mapInArrow(count, "piece string, tokens long, many long")
+    most = counted.groupBy("piece", "tokens").agg(F.sum("many").alias("many")).orderBy(F.desc("many"), "piece")
+    return {row.piece: row.tokens for row in most.limit(entries).collect()}
 
 
 def count_tokens(

@@ -29,18 +29,26 @@ PARTS = 2
 TILE_SCORES = 4_000_000
 # Components are rounded down to whole multiples of 1 / SCALE.
 SCALE = 1024
-# Scores beyond this bound count as the bound.
-LARGEST = 2**61
+# Sums of products below this bound are exact in double precision.
+EXACT = 2**53
+# Scores are long integers; what lies beyond their range counts as its end.
+LEAST, MOST = 1 - 2**63, 2**63 - 1
+
+
+def is_large(whole: np.ndarray) -> np.ndarray:
+    """Rows with components whose products may need more than double precision."""
+    return np.abs(whole).max(axis=1, initial=0) >= (EXACT / max(1, whole.shape[1])) ** 0.5
 
 
 def whole_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-numbered vectors, a row per query."""
-    bound = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
-    if bound < 2**53:  # every sum is exact in double precision
+    """Exact inner products of whole-numbered vectors, a row per query.
+
+    Those that double precision may not hold are Python's whole numbers.
+    """
+    if not (is_large(queries).any() or is_large(vectors).any()):
         return (queries @ vectors.T).astype(np.int64)
-    exact = [[[int(x) for x in row] for row in side] for side in (queries, vectors)]
-    products = np.array(exact[0], object) @ np.array(exact[1], object).T
-    return np.clip(products, -LARGEST, LARGEST).astype(np.int64)
+    exact = [np.array([[int(x) for x in row] for row in side], object) for side in (queries, vectors)]
+    return exact[0] @ exact[1].T
 
 
 def best_entries(
@@ -56,6 +64,14 @@ def best_entries(
     return query[rank < k], ids[rank < k], scores[rank < k]
 
 
+def _by_size(chunk: QueryChunk) -> Iterator[QueryChunk]:
+    """The queries of `chunk` with large components apart from the others."""
+    large = is_large(np.floor(chunk.matrix * SCALE))
+    for some in (~large, large):
+        if some.any():
+            yield QueryChunk(chunk.ids[some], chunk.matrix[some])
+
+
 def _scored(vectors: DataFrame, chunk: QueryChunk, k: int, parts: int, cutoff: np.ndarray | None) -> DataFrame:
     """Each task's k best entries per query: among its lists' heads, or with `cutoff` among all."""
     queries = np.floor(chunk.matrix * SCALE)
@@ -64,14 +80,21 @@ def _scored(vectors: DataFrame, chunk: QueryChunk, k: int, parts: int, cutoff: n
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, queries, cutoff = shared.value
+        # A score reaches the cutoff only if one of its parts reaches its share.
+        least = None if cutoff is None else -(-cutoff // parts)
         step = max(1, TILE_SCORES // (len(queries) * parts))
         best = tuple(np.zeros(0, np.int64) for _ in range(3))
-        for batch in batches:
+        for batch in filter(len, batches):
             ids = batch.column(0).to_numpy()
             flat = batch.column(1).flatten().to_numpy().astype(np.float64)
             table = np.floor(flat.reshape(len(ids), queries.shape[1]) * SCALE)
-            for at in range(0, len(ids), step):
-                some, tile = ids[at : at + step], table[at : at + step]
+            # Large components are rare; the others need not pay for them.
+            large = is_large(table)
+            order = np.argsort(large, kind="stable")
+            ids, table, usual = ids[order], table[order], int((~large).sum())
+            starts = [*range(0, usual, step), *range(usual, len(ids), step)]
+            for at, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+                some, tile = ids[at:end], table[at:end]
                 lists = np.stack(
                     [whole_scores(queries[:, a:b], tile[:, a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
                 )
@@ -81,8 +104,8 @@ def _scored(vectors: DataFrame, chunk: QueryChunk, k: int, parts: int, cutoff: n
                     query = np.broadcast_to(np.arange(len(queries))[:, None], heads.shape).ravel()
                     place = heads.ravel()
                 else:
-                    query, place = np.nonzero((lists * parts >= cutoff[:, None]).any(axis=0))
-                scores = lists[:, query, place].sum(axis=0)
+                    query, place = np.nonzero((lists >= least[:, None]).any(axis=0))
+                scores = np.clip(lists[:, query, place].sum(axis=0), LEAST, MOST).astype(np.int64)
                 keep = own[query] != some[place]
                 if cutoff is not None:
                     keep &= scores >= cutoff[query]
@@ -118,11 +141,11 @@ def top_k(
 
     every, found = clean(vectors), None
     places = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    for chunk in query_chunks(clean(queries)):
+    for chunk in (some for chunk in query_chunks(clean(queries)) for some in _by_size(chunk)):
         same = every.where(F.size("vector") == chunk.matrix.shape[1])
         heads = _scored(same, chunk, k, parts, None).distinct()
         last = heads.withColumn("rank", F.row_number().over(places)).where(F.col("rank") == k)
-        cutoff = np.full(len(chunk.ids), -LARGEST * parts, np.int64)
+        cutoff = np.full(len(chunk.ids), LEAST, np.int64)
         for row in last.select("query", "score").collect():  # a number per query of the chunk
             cutoff[row["query"]] = row["score"]
         ranked = (

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens.session import materialize
 
@@ -186,6 +187,7 @@ def fit_toxicity(
     """
     marked = (
         docs.select(F.col(key).alias("key"))
+        .distinct()
         .join(labels.groupBy(F.col(key).alias("key")).agg(F.max("toxic").alias("toxic")), "key", "left")
         .select("key", "toxic")
     )
@@ -208,6 +210,8 @@ def fit_toxicity(
     examples = materialize(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "key")  # bounded by the two sample sizes
+        .groupBy("key", "confirmed")
+        .agg(F.min("text").alias("text"))
         .select("text", "confirmed"),
         "toxicity-examples",
     )
@@ -244,28 +248,29 @@ def fit_toxicity(
     return ToxicityModel(names, weights, length_weight, bias)
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel | None, text: str = "text", key: str = "doc_id"
-) -> DataFrame:
-    """The key and toxicity score (0 to 1) of every row of `docs`, from its whole text.
+def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", name: str = "score") -> DataFrame:
+    """`docs` with how toxic each row's whole text is, from 0 to 1, as a last column `name`.
 
-    Null and empty texts score by their length alone. Repeated rows and null
-    keys are kept. Without a model, as no text was ever confirmed as toxic,
-    every score is 0.
+    Null and empty texts score by their length alone. Without a model, as no text
+    was ever confirmed as toxic, every score is 0.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     if model is None:
-        return rows.select(F.col("key").alias(key), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return docs.withColumn(name, F.lit(0.0))
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         known = WordFeatures({name: n for n, name in enumerate(fitted.features)})
         for batch in batches:
-            scores = [fitted.score(*known.count(text.as_py())) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64())], names=["key", "score"]
-            )
+            scores = [fitted.score(*known.count(text.as_py())) for text in batch.column(place)]
+            yield batch.append_column(name, pa.array(scores, pa.float64()))
 
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel | None, text: str = "text", key: str = "doc_id"
+) -> DataFrame:
+    """The key and toxicity score of every row of `docs`. Repeated rows and null keys are kept."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return with_toxicity(rows, model).select(F.col("key").alias(key), "score")

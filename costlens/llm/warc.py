@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.copies import join_copies
 from costlens.session import materialize, work_dir
 
 READ_BYTES = 1 << 16
@@ -49,14 +50,15 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """What follows the HTTP header in the block."""
-        return self.block.partition(b"\r\n\r\n")[2]
+        """What follows the HTTP header in the block; the whole block of a record without one."""
+        return self.block.partition(b"\r\n\r\n")[2] if self.block.startswith(b"HTTP/") else self.block
 
     @property
     def payload_length(self) -> int:
         """The payload's length as the HTTP header states it; revisits do not hold the payload."""
         head = self.block.partition(b"\r\n\r\n")[0]
-        return int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)[1])
+        stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
+        return int(stated[1]) if stated else len(self.payload)
 
 
 def encode_record(key: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -131,24 +133,19 @@ def write_archives(
 
     A page's payload is its html in UTF-8 (null: empty). Of pages with equal
     payloads of at least `min_revisit_bytes`, the one with the smallest key is a
-    response and the others are revisits that refer to it. Each task writes a
-    file under a new name, and only files that the result lists are complete:
-    what a lost or repeated task leaves behind is never read.
+    response and the others are revisits that refer to it; rows that have both the
+    key and the payload in common are all responses. Copies of a page without a key
+    stay responses where none has one. Each task writes a file under a new name,
+    and only files that the result lists are complete: what a lost or repeated task
+    leaves behind is never read.
     """
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
-    sums = rows.select("key", F.sha1(F.encode("html", "UTF-8")).alias("sum"), F.octet_length("html").alias("size"))
-    several = (
-        sums.where(F.col("size") >= min_revisit_bytes)
-        .groupBy(F.col("sum").alias("same"))
-        .agg(F.min("key").alias("refers_to"), F.count("key").alias("n"))
-        .where("n > 1")
-    )
-    revisits = (
-        sums.join(several, F.col("sum") == F.col("same"))
-        .where("key > refers_to")
-        .select(F.col("key").alias("revisit"), "refers_to")
-        .distinct()
+    rows = pages.select(
+        F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html")
+    ).withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
+    sums = rows.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min("key").alias("first"), F.max(F.octet_length("html")).alias("size")
     )
+    copied = materialize(sums.where((F.col("size") >= min_revisit_bytes) & (F.col("copies") > 1)), "copied-payloads")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -162,8 +159,11 @@ def write_archives(
                     records += 1
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([records])], names=["file", "records"])
 
-    marked = rows.join(revisits, F.col("key") == F.col("revisit"), "left")
-    written = marked.select(F.col("key").cast("string"), "url", "html", F.col("refers_to").cast("string"))
+    # A revisit's payload is that of its own row, whatever else bears its key.
+    other = F.isnull("key") | (F.col("key") > F.col("first"))
+    written = join_copies(rows, copied.drop("size"), rows.count()).select(
+        F.col("key").cast("string"), "url", "html", F.when(other, F.col("first")).cast("string").alias("refers_to")
+    )
     return materialize(written.mapInArrow(write, "file string, records long"), "archives")
 
 
@@ -209,7 +209,7 @@ def _row(record: Record, payloads: bool) -> dict:
         "record_id": page("warc-record-id"),
         "url": record.headers.get("warc-target-uri"),
         "payload_bytes": record.payload_length,
-        "payload_digest": record.headers["warc-payload-digest"].removeprefix("sha1:"),
+        "payload_digest": record.headers.get("warc-payload-digest", "sha1:" + digest(record.payload)).removeprefix("sha1:"),
         "record_type": kind,
         "refers_to": page("warc-refers-to"),
     }
