@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm.jobs import END_ID, toxicity_of
+from costlens.llm.jobs import END_ID, TOXIC, toxicity_model
 from costlens.llm.mixing import mix_sources
 from costlens.llm.packing import pack_documents
 from costlens.llm.simhash import near_duplicates
+from costlens.llm.toxicity import with_toxicity
 from costlens.session import materialize
 from costlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    toxic = toxicity_of(spark, docs, data_dir).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    scored = with_toxicity(docs, toxicity_model(spark, docs, data_dir), name="_toxicity")
+    return scored.where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
