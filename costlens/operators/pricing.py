@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from costlens import schemas
 from costlens.functions.billing import offer_key, region_from_usage_type
 from costlens.functions.parse import parse_double
+from costlens.operators.joins import join_keys
 
 
 def _years(c: Column) -> Column:
@@ -320,3 +321,84 @@ def offer_savings_distribution(offers: DataFrame, accuracy: int = 10_000) -> Dat
             "offers",
         )
     )
+
+
+def list_prices(offers: DataFrame, prices: DataFrame) -> DataFrame:
+    """The published on-demand price of each SKU: sku, list_price.
+
+    Instance offers state it; for SKUs that have none there, the capacity price list does.
+    """
+    instances = offers.groupBy("sku").agg(F.max("ondemandhourlycost").alias("instance_price"))
+    capacity = capacity_on_demand_rates(prices).select("sku", "on_demand_rate")
+    both = instances.join(capacity, "sku", "full")
+    return both.select("sku", F.coalesce("instance_price", "on_demand_rate").alias("list_price")).where(
+        "list_price IS NOT NULL"
+    )
+
+
+def audit_billed_rates(items: DataFrame, listed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """On-demand usage of each payer, month and SKU at its billed cost and at its list price.
+
+    A line item deviates if both differ by more than `tolerance`; the overcharge
+    counts deviating line items only and is negative where too little was billed.
+    """
+    cost, amount = F.col("line_item_unblended_cost"), F.col("line_item_usage_amount")
+    checked = items.where(
+        (F.col("pricing_term") == "OnDemand")
+        & (F.col("line_item_line_item_type") == "Usage")
+        & cost.isNotNull()
+        & amount.isNotNull()
+    ).join(listed, F.col("product_sku") == F.col("sku"))
+    at_list = amount * F.col("list_price")
+    deviates = F.abs(cost - at_list) > tolerance
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value.cast("decimal(38,10)")), F.lit(0)).cast("double")
+
+    return checked.groupBy(
+        F.col("bill_payer_account_id").alias("payer_account_id"), "billing_period", "sku", "list_price"
+    ).agg(
+        F.count("*").alias("line_item_count"),
+        total(cost).alias("billed_cost"),
+        total(at_list).alias("list_cost"),
+        F.count_if(deviates).alias("deviating_items"),
+        total(F.when(deviates, cost - at_list)).alias("overcharge"),
+    )
+
+
+# What makes instances of two regions the same.
+CONFIGURATION = ("service", "instancetype", "operatingsystem", "platform", "tenancy", "operation")
+
+
+def cheaper_regions(usage: DataFrame, offers: DataFrame) -> DataFrame:
+    """Other regions where the same configuration costs less on demand, and what moving there saves.
+
+    `usage` has payer_account_id, sku and usage_amount. Each used SKU has a row for
+    every cheaper region; the rows are alternatives. Government regions are no targets.
+    """
+    skus = offers.groupBy("sku").agg(
+        F.max("ondemandhourlycost").alias("price"), F.max("region").alias("region"), *[F.max(c).alias(c) for c in CONFIGURATION]
+    )
+    targets = (
+        skus.where((F.col("price") > 0) & ~F.col("region").startswith("us-gov"))
+        .groupBy(*CONFIGURATION, F.col("region").alias("target_region"))
+        .agg(F.min("price").alias("target_price"))
+    )
+    cheaper = join_keys(skus, targets, CONFIGURATION).where(
+        (F.col("target_region") != F.col("region")) & (F.col("target_price") < F.col("price"))
+    )
+    hours = (
+        usage.groupBy("payer_account_id", "sku")
+        .agg(F.sum(F.col("usage_amount").cast("decimal(38,10)")).cast("double").alias("usage_hours"))
+        .where("usage_hours IS NOT NULL")
+    )
+    return hours.join(cheaper, "sku").select(
+        "payer_account_id",
+        "sku",
+        "region",
+        "target_region",
+        "usage_hours",
+        "price",
+        "target_price",
+        (F.col("usage_hours") * (F.col("price") - F.col("target_price"))).alias("savings"),
+    )

@@ -442,3 +442,23 @@ def reservation_payoff(items: DataFrame) -> DataFrame:
         unused.cast("double").alias("unused_cost"),
         net.cast("double").alias("net_savings"),
     )
+
+
+def charge_back_payer_costs(items: DataFrame) -> DataFrame:
+    """What every account of a bill owes once the payer account's own costs are shared out.
+
+    Members share them in proportion to their own positive costs. Per payer and
+    month, the charges add up to the whole bill.
+    """
+    own = items.groupBy(
+        _payer(), "billing_period", F.col("line_item_usage_account_id").alias("usage_account_id")
+    ).agg(F.coalesce(F.sum(exact(COST)), F.lit(0)).cast("double").alias("own_cost"))
+    bill = Window.partitionBy("payer_account_id", "billing_period")
+    pays = F.col("usage_account_id").eqNullSafe(F.col("payer_account_id"))
+    share = F.when(~pays & (F.col("own_cost") > 0), F.col("own_cost")).otherwise(0.0)
+    members = F.sum(share).over(bill)
+    shared = F.sum(F.when(pays, F.col("own_cost")).otherwise(0.0)).over(bill)
+    allocated = F.when(members > 0, F.when(pays, -F.col("own_cost")).otherwise(shared * share / members)).otherwise(0.0)
+    return own.withColumn("allocated_cost", allocated).withColumn(
+        "charged_cost", F.col("own_cost") + F.col("allocated_cost")
+    )

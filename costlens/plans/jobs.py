@@ -152,6 +152,11 @@ def amortized_cost_by_account(spark, data_dir, items: DataFrame | None = None, *
     return reports.amortized_cost_by_account(_items(spark, data_dir, items, **source))
 
 
+def charge_back_payer_costs(spark, data_dir, **source):
+    """Every account's part of the bill once the payer account's own costs are shared out."""
+    return reports.charge_back_payer_costs(_items(spark, data_dir, **source))
+
+
 def reservation_payoff(spark, data_dir, **source):
     """On-demand price of the usage that reservations covered against their cost, per payer,
     month, product code and region.
@@ -329,9 +334,31 @@ def recommend_capacity_peak_rule(
     )
 
 
+def plan_reservation_renewals(
+    spark, data_dir, start="2024-04-21", end=WINDOW_END, lapse_from=WINDOW_END, lapse_to="2025-05-01", **source
+):
+    """How many of the reservations that end within a year are worth renewing, judged by the last
+    ten days.
+    """
+    items = _items(spark, data_dir, **source)
+    return recommend.plan_reservation_renewals(items, _offers(spark, data_dir), start, end, lapse_from, lapse_to)
+
+
 # Price lists.
 
 
+def audit_billed_rates(spark, data_dir, **source):
+    """On-demand usage billed at another price than the published one, per payer, month and SKU."""
+    listed = pricing.list_prices(_offers(spark, data_dir), _prices(spark, data_dir))
+    return pricing.audit_billed_rates(_items(spark, data_dir, **source), listed)
+
+
+def cheaper_regions_for_usage(spark, data_dir, **source):
+    """Regions where used instances would have cost less, with the savings of moving there."""
+    usage = demand.reservable_usage_rows(_items(spark, data_dir, **source))
+    return pricing.cheaper_regions(usage, _offers(spark, data_dir))
+
+
 def build_capacity_offers(spark, data_dir, table: str = "capacity_offers"):
     """Derive capacity offers and save them as a catalog table; read it back."""
     offers = pricing.build_capacity_offers(_prices(spark, data_dir))

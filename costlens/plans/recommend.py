@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import schemas
-from costlens.functions.billing import exact, hour_of
+from costlens.functions.billing import exact, hour_of, on_demand_reservable, reservable
 from costlens.operators import demand as dm
 from costlens.operators import sizing
 from costlens.operators.joins import join_keys
+from costlens.operators.reports import scope_line_items
 from costlens.session import materialize
 
 INSTANCE_OFFER_COLUMNS = (
@@ -159,6 +160,70 @@ def recommend_instances_for_payer(
     )
 
 
+def plan_reservation_renewals(
+    items: DataFrame,
+    offers: DataFrame,
+    start: str,
+    end: str,
+    lapse_from: str,
+    lapse_to: str,
+    rule: str = sizing.BREAKEVEN,
+) -> DataFrame:
+    """How many of the reservations that end in [lapse_from, lapse_to) are worth renewing.
+
+    Once they end, their usage costs on-demand prices. A group is therefore sized twice
+    from the usage window: with its on-demand usage as it is (`quantity_now`), and with
+    the lapsing reservations' usage added (`quantity_then`). The difference is what to
+    renew. Rows of one group are alternatives, one per offer.
+    """
+    keys = list(dm.GROUP_KEYS)
+    ends = F.col("reservation_end_time")
+    lapsing = (
+        (F.col("line_item_line_item_type") == "DiscountedUsage")
+        & reservable()
+        & (ends >= F.to_timestamp_ntz(F.lit(lapse_from)))
+        & (ends < F.to_timestamp_ntz(F.lit(lapse_to)))
+    )
+    rows = (
+        scope_line_items(items, start=start, end=end)
+        .where(F.col("line_item_usage_amount").isNotNull() & F.col("line_item_resource_id").isNotNull())
+        .withColumn("on_demand", F.coalesce(on_demand_reservable(), F.lit(False)))
+        .withColumn("lapses", F.when(lapsing, ends))
+        .where(F.col("on_demand") | F.col("lapses").isNotNull())
+    )
+    groups = materialize(dm.purchase_groups(dm.latest_resource_configuration(rows)), "purchase-groups")
+    hourly = (
+        rows.groupBy(
+            F.col("bill_payer_account_id").alias("payer_account_id"),
+            F.col("line_item_resource_id").alias("resource_id"),
+            hour_of("line_item_usage_start_date").alias("hour"),
+        )
+        .agg(F.max("on_demand").alias("on_demand"), F.min("lapses").alias("lapses"))
+        .join(groups, list(dm.RESOURCE_KEYS))
+    )
+    fleet = materialize(
+        hourly.groupBy(*keys, "hour").agg(
+            F.count("*").alias("then"), F.count_if("on_demand").alias("now"), F.min("lapses").alias("lapses")
+        ),
+        "renewal-demand",
+    )
+    ending = fleet.groupBy(*keys).agg(F.to_date(F.min("lapses")).alias("first_end")).where("first_end IS NOT NULL")
+    columns = ("offertermcode", "leaseterm", "purchaseoption", "offeringclass", "percentsavings", "breakevenpercentage")
+    priced = ending.join(offers.select("sku", *columns), "sku", "left")
+    # The two demands take the places of the two that a group is usually sized by.
+    demands = fleet.withColumnsRenamed({"then": "instances", "now": "usage"})
+    sized = size_instance_offers(demands, priced, keys, window_hour_count(start, end), rule)
+    now, then = F.col("qty_by_usage"), F.col("qty_by_instances")
+    return sized.select(
+        *keys,
+        "first_end",
+        *columns[:-1],
+        now.alias("quantity_now"),
+        then.alias("quantity_then"),
+        F.greatest(then - now, F.lit(0)).cast("bigint").alias("renewals"),
+    )
+
+
 def backtest_recommendations(
     items: DataFrame, offers: DataFrame, start: str, windows: int = 12, hours: int = 240
 ) -> DataFrame:
