@@ -21,14 +21,34 @@ def _month_index(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def forecast_monthly_cost(items: DataFrame, newest_weight: float = 0.9) -> DataFrame:
-    """Next month's spend per payer and product code, by exponential smoothing.
-
-    What is smoothed is spend per day, since most charges accrue by the hour and
-    months differ in length. Each month counts `newest_weight` of what all months
-    before it count together. A group's series runs from its first billing month
-    to the latest one in the data, and months without rows are zero; as these add
-    nothing to the weighted sum, no month grid is needed. Without line items
+# Ways to carry past months forward, as (weight of the newest month, whether spend per
+# day is carried instead of spend per month). The first is "same as last month".
+FORECASTS = ((1.0, False), (0.7, False), (0.5, False), (1.0, True), (0.7, True), (0.5, True))
+
+
+def _carried(series: Column, weight: float, per_day: bool) -> Column:
+    """What a forecast carries forward after `series` (cost and days of each month), and how
+    far it was off in all months before, each forecast from those before it.
+    """
+    def take(so_far: Column, month: Column) -> Column:
+        length = month["days"] if per_day else F.lit(1)
+        value, level = month["cost"] / length, so_far["level"]
+        return F.struct(
+            F.coalesce(weight * value + (1 - weight) * level, value).alias("level"),
+            (so_far["off"] + F.coalesce(F.abs(level * length - month["cost"]), F.lit(0.0))).alias("off"),
+        )
+
+    return F.aggregate(series, F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("off")), take)
+
+
+def forecast_monthly_cost(items: DataFrame, forecasts=FORECASTS) -> DataFrame:
+    """Next month's spend per payer and product code, as the group's past months are best foretold.
+
+    Every way in `forecasts` first foretells the group's own months, each from those
+    before it; the one that was off least then gives the forecast, the first of
+    equals. So groups that are billed by the hour, by the month or irregularly each
+    get what suits them. A group's series runs from its first billing month to the
+    latest one in the data, and months without rows are zero. Without line items
     there are no rows.
     """
     keys = ["payer_account_id", "product_code"]
@@ -41,21 +61,37 @@ def forecast_monthly_cost(items: DataFrame, newest_weight: float = 0.9) -> DataF
     last = monthly.agg(F.max("billing_period")).first()[0] or date(1970, 1, 1)
     target = date(last.year + last.month // 12, last.month % 12 + 1, 1)
     age = F.lit(last.year * 12 + last.month - 1) - _month_index(F.col("billing_period"))
-    per_day = F.coalesce("cost", F.lit(0.0)) / F.dayofmonth(F.last_day("billing_period"))
-    fading = F.pow(F.lit(1.0 - newest_weight), age)
+    # A series has one entry a month, so it stays short however much was billed.
     per_group = monthly.groupBy(*keys).agg(
-        F.sum(newest_weight * fading * per_day).alias("smoothed"),
-        # The first month also stands for the unknown months before it.
-        F.min_by((1.0 - newest_weight) * fading * per_day, "billing_period").alias("before"),
+        F.map_from_entries(F.collect_list(F.struct(age, "cost"))).alias("costs"),
         F.max_by("cost", "billing_period").alias("last_cost"),
         (F.max(age) + 1).cast("bigint").alias("months_in_series"),
         F.count(F.lit(1)).alias("months_observed"),
     )
+    months = F.sequence(F.col("months_in_series").cast("int") - 1, F.lit(0), F.lit(-1))
+    series = F.transform(
+        months,
+        lambda ago: F.struct(
+            F.coalesce(F.try_element_at("costs", ago), F.lit(0.0)).alias("cost"),
+            F.dayofmonth(F.last_day(F.add_months(F.lit(last), -ago))).alias("days"),
+        ),
+    )
     days = monthrange(target.year, target.month)[1]
-    return per_group.select(
+    tried = per_group.withColumn("series", series).select(
+        "*", *[_carried(F.col("series"), *way).alias(f"way{n}") for n, way in enumerate(forecasts)]
+    )
+    best = F.array_min(
+        F.array(
+            *[
+                F.struct(F.round(f"way{n}.off", 6), F.lit(n), (F.col(f"way{n}.level") * (days if way[1] else 1)).alias("cost"))
+                for n, way in enumerate(forecasts)
+            ]
+        )
+    )
+    return tried.select(
         *keys,
         F.lit(target).alias("forecast_month"),
-        ((F.col("smoothed") + F.col("before")) * days).alias("forecast_cost"),
+        best["cost"].alias("forecast_cost"),
         "last_cost",
         "months_in_series",
         "months_observed",

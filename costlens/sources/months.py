@@ -28,7 +28,8 @@ class Store:
     """The file system that holds `path`, as Spark sees it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.jvm = spark.sparkContext._jvm
+        self.path_of = self.jvm.org.apache.hadoop.fs.Path
         self.files = self.path_of(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -39,6 +40,20 @@ class Store:
         found = self.files.globStatus(self.path_of(f"{table}/*=*/*=*")) or []
         return ["/".join(status.getPath().toUri().getPath().rsplit("/", 2)[1:]) for status in found]
 
+    def write_lines(self, path: str, lines: list[str]) -> None:
+        """Write a small text file; it appears whole or not at all."""
+        out = self.files.create(self.path_of(f"{path}.part"))
+        out.write(bytearray("\n".join(lines), "utf-8"))
+        out.close()
+        if not self.files.rename(self.path_of(f"{path}.part"), self.path_of(path)):
+            raise OSError(f"cannot write {path}")
+
+    def read_lines(self, path: str) -> list[str]:
+        file = self.files.open(self.path_of(path))
+        text = self.jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        file.close()
+        return text.split("\n") if text else []
+
     def move(self, source: str, target: str) -> None:
         parent = self.path_of(target).getParent()
         if not (self.files.mkdirs(parent) and self.files.rename(self.path_of(source), self.path_of(target))):
@@ -95,11 +110,10 @@ def replace_months(
 
 def stage_months(df: DataFrame, path: str, folders=MONTH_KEYS) -> None:
     """Write the new rows beside the table, then the list of their months."""
-    spark, work = df.sparkSession, f"{path}/{WORK_FOLDER}"
+    store, work = Store(df.sparkSession, path), f"{path}/{WORK_FOLDER}"
     # Rebalancing by folder spreads a hot payer over tasks without filling folders with tiny files.
     df.hint("rebalance", *folders).write.partitionBy(*folders).mode("overwrite").parquet(f"{work}/new")
-    months = spark.createDataFrame([(m,) for m in Store(spark, path).month_folders(f"{work}/new")], "folder string")
-    months.coalesce(1).write.mode("overwrite").parquet(f"{work}/months")
+    store.write_lines(f"{work}/months", store.month_folders(f"{work}/new"))
 
 
 def finish_replacement(
@@ -112,8 +126,8 @@ def finish_replacement(
     """
     store, work = Store(spark, path), f"{path}/{WORK_FOLDER}"
     months: list[str] = []
-    if store.exists(f"{work}/months/_SUCCESS"):
-        months = [row.folder for row in spark.read.schema("folder string").parquet(f"{work}/months").collect()]
+    if store.exists(f"{work}/months"):
+        months = store.read_lines(f"{work}/months")
 
         def swap(month: str) -> None:
             if store.exists(f"{work}/new/{month}"):

@@ -4,6 +4,7 @@ Rows built here are made up for the tests.
 """
 
 import math
+import os
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from builders import hour, line_items
 from costlens.operators import deliveries, forecast, normalize
 from costlens.plans import jobs, recommend
+from costlens.plans.ingest import ingest_reports
+from costlens.session import materialize
 from costlens.sources import tables
 
 
@@ -64,18 +67,32 @@ def _monthly(product, *costs, kind="Usage"):
              "line_item_usage_start_date": datetime(2024, m, 1)} for m, cost in enumerate(costs, 1) if cost is not None]
 
 
-def test_forecast_smooths_daily_rates(spark):
-    rows = _monthly("AmazonEC2", 31.0, 29.0, 31.0) + _monthly("AmazonS3", None, 29.0)
-    rows += _monthly("AmazonRDS", 31.0, 58.0, 93.0)
+def test_forecast_follows_what_foretold_each_group_best(spark):
+    rows = _monthly("AmazonEC2", 31.0, 29.0, 31.0) + _monthly("AmazonS3", None, 29.0)  # by the day; once
+    rows += _monthly("AmazonRDS", 31.0, 58.0, 93.0) + _monthly("Support", 50.0, 50.0, 50.0)  # growing; a monthly fee
+    rows += _monthly("Swings", 10.0, 90.0, 10.0)
     out = {r.product_code: r for r in forecast.forecast_monthly_cost(line_items(spark, rows)).collect()}
     assert out["AmazonEC2"].forecast_month == date(2024, 4, 1)
-    expected = {"AmazonEC2": 1.0, "AmazonS3": 0.1, "AmazonRDS": 0.9 * 3 + 0.1 * (0.9 * 2 + 0.1 * 1)}
-    for product, per_day in expected.items():
-        assert abs(out[product].forecast_cost - 30 * per_day) < 1e-9
+    expected = {"AmazonEC2": 30.0, "AmazonS3": 0.0, "AmazonRDS": 90.0, "Support": 50.0, "Swings": (10 + (90 + 10) / 2) / 2}
+    for product, cost in expected.items():
+        assert abs(out[product].forecast_cost - cost) < 1e-9, product
     assert out["AmazonS3"].months_in_series == 2 and out["AmazonS3"].months_observed == 1
     assert forecast.forecast_monthly_cost(line_items(spark, [])).collect() == []
 
 
+def test_forecasts_beat_the_last_month_repeated(spark, data_root):
+    items = materialize(ingest_reports(spark, os.path.join(data_root, "sf0.01")), "items")
+    costs = {(r[0], r[1], r[2].month): r[3] or 0.0 for r in items.groupBy(
+        "bill_payer_account_id", "line_item_product_code", "billing_period").agg(F.sum("line_item_unblended_cost")).collect()}
+    off = last_month_off = 0.0
+    for month in (2, 3, 4):
+        for r in forecast.forecast_monthly_cost(items.where(F.month("billing_period") < month)).collect():
+            last, actual = (costs.get((r.payer_account_id, r.product_code, m), 0.0) for m in (month - 1, month))
+            off += abs(r.forecast_cost - actual)
+            last_month_off += abs(last - actual)
+    assert off <= last_month_off
+
+
 def test_monthly_fee_is_flagged_when_it_changes_but_not_when_it_recurs(spark):
     rows = [{"line_item_usage_start_date": datetime(2024, m, d), "line_item_unblended_cost": 10.0 + d % 2}
             for m in range(1, 6) for d in range(1, 29)]
