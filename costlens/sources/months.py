@@ -35,8 +35,8 @@ class Store:
     def exists(self, path: str) -> bool:
         return self.files.exists(self.path_of(path))
 
-    def month_folders(self, table: str) -> list[str]:
-        """The folders of all months in `table`, relative to it."""
+    def folders(self, table: str) -> list[str]:
+        """The partition folders two levels below `table`, relative to it."""
         found = self.files.globStatus(self.path_of(f"{table}/*=*/*=*")) or []
         return ["/".join(status.getPath().toUri().getPath().rsplit("/", 2)[1:]) for status in found]
 
@@ -60,26 +60,23 @@ class Store:
             raise OSError(f"cannot move {source} to {target}")
 
 
-def month_folders(months: DataFrame) -> list[str]:
-    """The relative folders that a table keeps the rows of `months` (payer, period) in."""
-    escape = months.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+def month_folder(spark: SparkSession, month: tuple, names=MONTH_KEYS) -> str:
+    """The relative folder that a table keeps the rows of one (payer, period) in."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "/".join(
+        f"{name}={NO_VALUE if value in (None, '') else escape(str(value))}" for name, value in zip(names, month, strict=True)
+    )
 
-    def folder(name: str, value: object) -> str:
-        return f"{name}={escape.escapePathName(str(value)) if value not in (None, '') else NO_VALUE}"
 
-    names = months.columns
-    return ["/".join(map(folder, names, month)) for month in months.collect()]
-
-
-def month_of(folder: str) -> tuple[str | None, str | None]:
-    """Payer and billing month of a folder's relative path, as text."""
-    payer, period = (unquote(part.split("=", 1)[1]) for part in folder.split("/"))
-    return (None if payer == NO_VALUE else payer, None if period == NO_VALUE else period)
+def folder_values(folder: str) -> tuple[str | None, ...]:
+    """The values that a folder's relative path names, as text."""
+    values = (unquote(part.split("=", 1)[1]) for part in folder.split("/"))
+    return tuple(None if value == NO_VALUE else value for value in values)
 
 
 def months_frame(spark: SparkSession, folders: list[str], keys=MONTH_KEYS) -> DataFrame:
     """The months of `folders` as rows."""
-    text = spark.createDataFrame([month_of(folder) for folder in folders], f"{keys[0]} string, {keys[1]} string")
+    text = spark.createDataFrame([folder_values(folder) for folder in folders], f"{keys[0]} string, {keys[1]} string")
     return text.selectExpr(keys[0], f"CAST({keys[1]} AS DATE) AS {keys[1]}")
 
 
@@ -113,7 +110,7 @@ def stage_months(df: DataFrame, path: str, folders=MONTH_KEYS) -> None:
     store, work = Store(df.sparkSession, path), f"{path}/{WORK_FOLDER}"
     # Rebalancing by folder spreads a hot payer over tasks without filling folders with tiny files.
     df.hint("rebalance", *folders).write.partitionBy(*folders).mode("overwrite").parquet(f"{work}/new")
-    store.write_lines(f"{work}/months", store.month_folders(f"{work}/new"))
+    store.write_lines(f"{work}/months", store.folders(f"{work}/new"))
 
 
 def finish_replacement(
@@ -141,5 +138,5 @@ def finish_replacement(
             then(months)
     if store.exists(f"{work}/new") or store.exists(f"{work}/months"):
         # Overwriting the work folder drops the old months and the record together.
-        spark.createDataFrame([], "folder string").write.mode("overwrite").parquet(work)
+        spark.range(0, 0, 1, 1).write.mode("overwrite").parquet(work)
     return months

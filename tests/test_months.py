@@ -107,8 +107,8 @@ def test_reload_neither_reads_nor_writes_other_months(spark, tmp_path):
     empty = others()
     sinks.replace_billing_periods(_items(spark, 5.0, numbers=(2,)), str(target), str(totals))
     assert others() == empty and len(kept) == 12
-    held = months.read_months(spark, str(target), schemas.LINE_ITEMS, months.month_folders(
-        spark.createDataFrame([(p, date(2024, 2, 1)) for p in PAYERS], "bill_payer_account_id string, billing_period date")))
+    held = months.read_months(spark, str(target), schemas.LINE_ITEMS, 
+        [months.month_folder(spark, (p, date(2024, 2, 1))) for p in PAYERS])
     assert sorted(r.bill_payer_account_id for r in held.where("line_item_unblended_cost = 5").collect()) == sorted(PAYERS)
 
 
