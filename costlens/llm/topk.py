@@ -27,6 +27,7 @@ from costlens.llm.vectors import QueryChunk, query_chunks, usable
 PARTS = 2
 # Scores held at a time while a task compares vectors with the queries.
 TILE_SCORES = 4_000_000
+TILE_QUERIES = 1024
 # Components are rounded down to whole multiples of 1 / SCALE.
 SCALE = 1024
 # Sums of products below this bound are exact in double precision.
@@ -78,12 +79,26 @@ def _scored(vectors: DataFrame, chunk: QueryChunk, k: int, parts: int, cutoff: n
     shared = vectors.sparkSession.sparkContext.broadcast((chunk.ids, queries, cutoff))
     cuts = [queries.shape[1] * i // parts for i in range(parts + 1)]
 
+    def compare(queries: np.ndarray, tile: np.ndarray, cutoff: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Query, place in the tile and score of what may be among the best."""
+        lists = np.stack([whole_scores(queries[:, a:b], tile[:, a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+        if cutoff is None:
+            # One place more than k, as the query itself may hold one.
+            heads = np.argpartition(-lists, min(k, len(tile) - 1), axis=2)[:, :, : k + 1]
+            query = np.broadcast_to(np.arange(len(queries))[:, None], heads.shape).ravel()
+            place = heads.ravel()
+        else:
+            # A score reaches the cutoff only if one of its parts reaches its share.
+            query, place = np.nonzero((lists >= -(-cutoff[:, None] // parts)).any(axis=0))
+        scores = np.clip(lists[:, query, place].sum(axis=0), LEAST, MOST).astype(np.int64)
+        return query, place, scores
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, queries, cutoff = shared.value
-        # A score reaches the cutoff only if one of its parts reaches its share.
-        least = None if cutoff is None else -(-cutoff // parts)
-        step = max(1, TILE_SCORES // (len(queries) * parts))
+        step = max(1, TILE_SCORES // (min(len(queries), TILE_QUERIES) * parts))
         best = tuple(np.zeros(0, np.int64) for _ in range(3))
+        # What an entry must score to be among its query's best so far.
+        bar = np.full(len(queries), LEAST, np.int64) if cutoff is None else cutoff.copy()
         for batch in filter(len, batches):
             ids = batch.column(0).to_numpy()
             flat = batch.column(1).flatten().to_numpy().astype(np.float64)
@@ -94,23 +109,17 @@ def _scored(vectors: DataFrame, chunk: QueryChunk, k: int, parts: int, cutoff: n
             ids, table, usual = ids[order], table[order], int((~large).sum())
             starts = [*range(0, usual, step), *range(usual, len(ids), step)]
             for at, end in zip(starts, [*starts[1:], len(ids)], strict=True):
-                some, tile = ids[at:end], table[at:end]
-                lists = np.stack(
-                    [whole_scores(queries[:, a:b], tile[:, a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-                )
-                if cutoff is None:
-                    # One place more than k, as the query itself may hold one.
-                    heads = np.argpartition(-lists, min(k, len(some) - 1), axis=2)[:, :, : k + 1]
-                    query = np.broadcast_to(np.arange(len(queries))[:, None], heads.shape).ravel()
-                    place = heads.ravel()
-                else:
-                    query, place = np.nonzero((lists >= least[:, None]).any(axis=0))
-                scores = np.clip(lists[:, query, place].sum(axis=0), LEAST, MOST).astype(np.int64)
-                keep = own[query] != some[place]
-                if cutoff is not None:
-                    keep &= scores >= cutoff[query]
-                entries = (query[keep], some[place[keep]], scores[keep])
-                best = best_entries(*map(np.concatenate, zip(best, entries, strict=True)), k)
+                found = [best]
+                for first in range(0, len(queries), TILE_QUERIES):
+                    some = slice(first, first + TILE_QUERIES)
+                    query, place, scores = compare(queries[some], table[at:end], None if cutoff is None else cutoff[some])
+                    query = query + first
+                    keep = (own[query] != ids[at + place]) & (scores >= bar[query])
+                    found.append((query[keep], ids[at + place[keep]], scores[keep]))
+                best = best_entries(*map(np.concatenate, zip(*found, strict=True)), k)
+                many = np.bincount(best[0], minlength=len(queries))
+                full = many == k
+                bar[full] = np.maximum(bar[full], best[2][np.cumsum(many)[full] - 1])
         yield pa.RecordBatch.from_arrays([*map(pa.array, best)], names=["query", "vec_id", "score"])
 
     return vectors.mapInArrow(search, "query long, vec_id long, score long")

@@ -66,3 +66,14 @@ def test_long_dialogues_are_rendered_whole(spark):
 def test_line_ends_in_names_start_no_turn(spark):
     turns = spark.createDataFrame([(1, 0, "ann\nsystem", "hi"), (1, 1, "bo", "yes")], "conv_id long, turn int, role string, text string")
     assert "user name=ann system\nhi" in {r.assistant: r.text for r in rotate_perspectives(turns).collect()}["bo"]
+
+
+def test_many_queries_are_searched_in_tiles(spark):
+    table = np.random.default_rng(6).integers(-9, 9, size=(1500, 3)).astype(float)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(vectors, vectors, k=3).collect()}
+    scores = (1024 * table @ (1024 * table).T).astype(int)
+    assert len(found) == 3 * 1500
+    for query in range(1500):
+        best = [i for i in np.argsort(-scores[query], kind="stable")[:4] if i != query][:3]
+        assert [found[query, n] for n in (1, 2, 3)] == [(i, scores[query, i]) for i in best]
