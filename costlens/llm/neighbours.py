@@ -39,7 +39,7 @@ SETTLED = 0.01
 DIRECTIONS = 6
 BLOCK = 2048
 # Nearest vectors that a search keeps, and whose links it follows.
-BEAM = 320
+BEAM = 128
 
 # A vector with its links, nearest first, and whether each is new. Offers of links come
 # as rows without a vector.
