@@ -203,3 +203,18 @@ def test_text_reports_with_other_headers_load_together(spark, tmp_path):
     )
     assert sorted(map(tuple, found.collect())) == [(date(2024, n, 1), 'a, "b"', 1.5, "001") for n in (1, 2, 3, 4)]
     assert found.where(F.col("product_region").isNull()).count() == 0
+
+
+def test_a_large_folder_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(months, "TASK_ROWS", 1000, raising=False)
+    monkeypatch.setattr(months, "MIN_TASK_ROWS", 100, raising=False)
+    # Copies of a few charges, nearly all in one folder; one folder has no region.
+    few = line_items(spark, [{"product_region": region} for region in ("hot", "X", None)])
+    many = F.when(F.col("product_region") == "hot", 6000).otherwise(20)
+    items = few.withColumn("line_item_usage_amount", F.explode(F.sequence(F.lit(1), many)))
+    sinks.write_line_items(items, str(tmp_path / "items"))
+    written = sinks.read_line_items(spark, str(tmp_path / "items"))
+    files = [row["count"] for row in written.groupBy("_metadata.file_path").count().collect()]
+    assert max(files) < 1300 and len(files) <= 7 + 3
+    kept = ["product_region", "line_item_usage_amount"]
+    assert sorted(written.select(kept).collect(), key=str) == sorted(items.select(kept).collect(), key=str)
