@@ -9,10 +9,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import hour, line_items
 from costlens import schemas
+from costlens.functions.parse import parse_timestamp
 from costlens.operators.normalize import may_be_billed_in
 from costlens.operators.totals import report_totals
 from costlens.plans.ingest import drifting_line_items, report_line_items
@@ -218,3 +220,32 @@ def test_a_large_folder_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     assert max(files) < 1300 and len(files) <= 7 + 3
     kept = ["product_region", "line_item_usage_amount"]
     assert sorted(written.select(kept).collect(), key=str) == sorted(items.select(kept).collect(), key=str)
+
+
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
+
+def test_line_items_are_written_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    before, seen, write = spark.conf.get(METHOD_LIMIT), [], DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **kwargs):
+        if path.startswith(str(tmp_path)):
+            seen.append((os.path.basename(path), spark.conf.get(METHOD_LIMIT)))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    sinks.write_line_items(_items(spark, 1.0), str(tmp_path / "written"))
+    sinks.replace_billing_periods(_items(spark, 1.0), str(tmp_path / "items"))
+    assert dict(seen) | {months.WORK_FOLDER: before} == {"written": "8000", "new": "8000", months.WORK_FOLDER: before}
+    assert spark.conf.get(METHOD_LIMIT) == before
+
+
+def test_times_are_read_alike_in_every_form(spark):
+    forms = {
+        "2024-01-01T05:00:00.000000Z": "2024-01-01 05:00:00", "2024-01-01T05:00Z": "2024-01-01 05:00:00",
+        "2024-01-01 05:00:00": "2024-01-01 05:00:00", " 2024-01-01T05:00:00.12Z ": "2024-01-01 05:00:00.12",
+        "2024-01-01T05:00:00.000000.000Z": "2024-01-01 05:00:00", "2024-01-01": "2024-01-01 00:00:00",
+        "2024-01-01T05:00:00+01:00": None, "2024-02-30T05:00Z": None, "2024-01-01T24:00:00Z": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in forms], "text string")
+    assert dict(rows.select("text", parse_timestamp("text").cast("string")).collect()) == forms
