@@ -249,3 +249,16 @@ def test_times_are_read_alike_in_every_form(spark):
     }
     rows = spark.createDataFrame([(text,) for text in forms], "text string")
     assert dict(rows.select("text", parse_timestamp("text").cast("string")).collect()) == forms
+
+
+def test_streamed_reports_are_converted_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([("001", datetime(2024, 1, 1), "r", 1.0, "d1")], RAW).write.parquet(str(tmp_path / "source"))
+    stream, before, seen = spark.readStream.schema(RAW).parquet(str(tmp_path / "source")), spark.conf.get(METHOD_LIMIT), []
+
+    def newest(rows, keys):
+        seen.append(rows.sparkSession.conf.get(METHOD_LIMIT))
+        return rows
+
+    monkeypatch.setattr("costlens.streaming.line_items.latest_delivery", newest)
+    ingest_report_streams({"columns": stream}, str(tmp_path / "items"), str(tmp_path / "checkpoint"))
+    assert seen == ["8000"] and spark.conf.get(METHOD_LIMIT) == before
